@@ -237,13 +237,13 @@ WITH norm AS (
   SELECT CASE WHEN upper(trim(station)) LIKE 'K%' OR upper(trim(station)) LIKE 'P%'
               THEN upper(trim(station)) ELSE 'K' || upper(trim(station)) END AS station,
          ts,
-         CASE WHEN isnan(temperature) THEN NULL ELSE temperature END AS temperature,
-         CASE WHEN isnan(dewpoint) THEN NULL ELSE dewpoint END AS dewpoint,
-         CASE WHEN isnan(wind_speed) THEN NULL ELSE wind_speed END AS wind_speed,
-         CASE WHEN isnan(wind_direction) THEN NULL ELSE wind_direction END AS wind_direction,
-         CASE WHEN isnan(precipitation) THEN NULL ELSE precipitation END AS precipitation,
-         CASE WHEN isnan(pressure) THEN NULL ELSE pressure END AS pressure,
-         CASE WHEN isnan(visibility) THEN NULL ELSE visibility END AS visibility,
+         CASE WHEN (temperature::VARCHAR IN ('nan', '-nan')) THEN NULL ELSE temperature END AS temperature,
+         CASE WHEN (dewpoint::VARCHAR IN ('nan', '-nan')) THEN NULL ELSE dewpoint END AS dewpoint,
+         CASE WHEN (wind_speed::VARCHAR IN ('nan', '-nan')) THEN NULL ELSE wind_speed END AS wind_speed,
+         CASE WHEN (wind_direction::VARCHAR IN ('nan', '-nan')) THEN NULL ELSE wind_direction END AS wind_direction,
+         CASE WHEN (precipitation::VARCHAR IN ('nan', '-nan')) THEN NULL ELSE precipitation END AS precipitation,
+         CASE WHEN (pressure::VARCHAR IN ('nan', '-nan')) THEN NULL ELSE pressure END AS pressure,
+         CASE WHEN (visibility::VARCHAR IN ('nan', '-nan')) THEN NULL ELSE visibility END AS visibility,
          is_trace, received, source_file
   FROM station_obs WHERE ts IS NOT NULL
 ), series AS (
@@ -263,8 +263,8 @@ QC_STEP_CHECK_SQL = (
   FROM series
 )
 SELECT station, ts, temperature,
-       CASE WHEN isnan(raw_change) THEN NULL ELSE raw_change END AS change,
-       coalesce(abs(CASE WHEN isnan(raw_change) THEN NULL ELSE raw_change END) > 10, false) AS flagged
+       CASE WHEN (raw_change::VARCHAR IN ('nan', '-nan')) THEN NULL ELSE raw_change END AS change,
+       coalesce(abs(CASE WHEN (raw_change::VARCHAR IN ('nan', '-nan')) THEN NULL ELSE raw_change END) > 10, false) AS flagged
 FROM d"""
 )
 
