@@ -34,22 +34,28 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+_LOCAL_ROOT: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder).
 
-    On a cluster this setting must name storage every executor can reach. Only a local
-    session without the setting gets a fresh private folder, so that tools and tests run.
+    On a cluster this setting must name storage every executor can reach. Only a local session
+    without it gets a private folder of its own, so that tools and tests run.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    ctx = spark.sparkContext.getCheckpointDir()
+    if ctx:
+        return ctx.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="stratoflow-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    key = spark.sparkContext.applicationId
+    if key not in _LOCAL_ROOT:
+        _LOCAL_ROOT[key] = tempfile.mkdtemp(prefix="stratoflow-ckpt-")
+        spark.sparkContext.setCheckpointDir(_LOCAL_ROOT[key])
+    return _LOCAL_ROOT[key]
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:
