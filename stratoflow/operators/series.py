@@ -62,21 +62,25 @@ def series_scan(
     wd = Window.partitionBy(*part).orderBy(*[F.col(o).desc() for o in order])
     rund = wd.rowsBetween(_UNB, _CUR)
 
+    # Window expressions that share a specification are computed in one select, so Spark plans
+    # one Window operator per specification (ascending and descending) instead of one per column.
     local = base.withColumn("_lpos", F.row_number().over(w))
+    asc = []
     for name in previous:
-        local = local.withColumn(f"_lp_{name}", F.lag(F.struct(F.col(f"_p_{name}").alias("v"))).over(w))
+        asc.append(F.lag(F.struct(F.col(f"_p_{name}").alias("v"))).over(w).alias(f"_lp_{name}"))
     for name in last_nonnull:
         v = F.col(f"_l_{name}")
-        local = local.withColumn(
-            f"_ll_{name}", F.last(F.when(v.isNotNull(), F.struct(F.col("_lpos").alias("pos"), v.alias("v"))), True).over(run)
-        )
+        asc.append(F.last(F.when(v.isNotNull(), F.struct(F.col("_lpos").alias("pos"), v.alias("v"))), True).over(run).alias(f"_ll_{name}"))
+    for name in running_sum:
+        asc.append(F.sum(F.col(f"_s_{name}")).over(run).alias(f"_ls_{name}"))
+    if asc:
+        local = local.select("*", *asc)
+    desc = []
     for name in next_nonnull:
         v = F.col(f"_n_{name}")
-        local = local.withColumn(
-            f"_ln_{name}", F.last(F.when(v.isNotNull(), F.struct(F.col("_lpos").alias("pos"), v.alias("v"))), True).over(rund)
-        )
-    for name in running_sum:
-        local = local.withColumn(f"_ls_{name}", F.sum(F.col(f"_s_{name}")).over(run))
+        desc.append(F.last(F.when(v.isNotNull(), F.struct(F.col("_lpos").alias("pos"), v.alias("v"))), True).over(rund).alias(f"_ln_{name}"))
+    if desc:
+        local = local.select("*", *desc)
 
     # One summary row per (series, bucket), aggregated from rows already partitioned by that key.
     aggs = [F.count(F.lit(1)).alias("_n")]
