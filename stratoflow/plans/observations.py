@@ -432,3 +432,32 @@ STATION_OBS_UPSERT_SQL = (
 SELECT station, ts, temperature, dewpoint, wind_speed, wind_direction, precipitation, pressure, visibility,
        is_trace, received, source_file FROM series"""
 )
+
+
+def to_metric_units(series_df: DataFrame) -> DataFrame:
+    """Station units (F, kt, in, hPa) converted to the units of the QC limits (C, m/s, mm, hPa)."""
+    return (
+        series_df.withColumn("temperature", (F.col("temperature") - F.lit(32.0)) * F.lit(5.0) / F.lit(9.0))
+        .withColumn("dewpoint", (F.col("dewpoint") - F.lit(32.0)) * F.lit(5.0) / F.lit(9.0))
+        .withColumn("wind_speed", F.col("wind_speed") * F.lit(1852.0 / 3600.0))
+        .withColumn("precipitation", F.col("precipitation") * F.lit(25.4))
+    )
+
+
+def station_unit_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations converted to metric units, then checked against the QC limits in those units:
+    step flags for temperature (C), pressure (hPa) and wind speed (m/s), and the precipitation minimum."""
+    s = to_metric_units(series(spark, tables_dir)).select("station", "ts", "obs_day", *QC_VARIABLES)
+    out = qc_scan(s, step_limits=STEP_LIMITS, fill=[], minimums=MINIMUMS)
+    return out.select(
+        "station",
+        "ts",
+        F.col("temperature").alias("temperature_c"),
+        "temperature_step",
+        F.col("pressure").alias("pressure_hpa"),
+        "pressure_step",
+        F.col("wind_speed").alias("wind_speed_mps"),
+        "wind_speed_step",
+        F.col("precipitation").alias("precipitation_mm"),
+        "precipitation_below_min",
+    )

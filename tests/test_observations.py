@@ -22,3 +22,19 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert_same(job(spark, tables), duck(tables), sql)
+
+
+def test_unit_ingest_checks_in_metric_units(spark):
+    from stratoflow.operators.qc import station_series
+
+    # A made-up series: 50 F then 70 F is a change of 11.1 C (flagged); 18 kt then 70 kt is 26.8 m/s (not flagged).
+    rows = [("KTST", f"2024-01-01 0{i}:00:00", t, w, 0.01) for i, (t, w) in enumerate([(50.0, 18.0), (70.0, 70.0)])]
+    df = spark.createDataFrame(rows, "station string, ts string, temperature double, wind_speed double, precipitation double")
+    df = df.selectExpr("station", "cast(ts as timestamp) as ts", "temperature", "wind_speed", "precipitation",
+                       "cast(null as double) as pressure")
+    s = obs.to_metric_units(station_series(df)).select("station", "ts", "obs_day", *obs.QC_VARIABLES)
+    from stratoflow.operators.qc import qc_scan, STEP_LIMITS, MINIMUMS
+    out = qc_scan(s, STEP_LIMITS, [], MINIMUMS).orderBy("ts").collect()
+    assert [r.temperature_step for r in out] == [False, True]
+    assert [r.wind_speed_step for r in out] == [False, False]
+    assert out[0].precipitation == pytest.approx(0.254)
