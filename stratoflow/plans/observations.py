@@ -435,13 +435,18 @@ SELECT station, ts, temperature, dewpoint, wind_speed, wind_direction, precipita
 
 
 def to_metric_units(series_df: DataFrame) -> DataFrame:
-    """Station units (F, kt, in, hPa) converted to the units of the QC limits (C, m/s, mm, hPa)."""
-    return (
-        series_df.withColumn("temperature", (F.col("temperature") - F.lit(32.0)) * F.lit(5.0) / F.lit(9.0))
-        .withColumn("dewpoint", (F.col("dewpoint") - F.lit(32.0)) * F.lit(5.0) / F.lit(9.0))
-        .withColumn("wind_speed", F.col("wind_speed") * F.lit(1852.0 / 3600.0))
-        .withColumn("precipitation", F.col("precipitation") * F.lit(25.4))
-    )
+    """Station units (F, kt, in, hPa) converted to the units of the QC limits (C, m/s, mm, hPa).
+    Columns the input lacks are left out."""
+    conversions = {
+        "temperature": lambda c: (c - F.lit(32.0)) * F.lit(5.0) / F.lit(9.0),
+        "dewpoint": lambda c: (c - F.lit(32.0)) * F.lit(5.0) / F.lit(9.0),
+        "wind_speed": lambda c: c * F.lit(1852.0 / 3600.0),
+        "precipitation": lambda c: c * F.lit(25.4),
+    }
+    for name, convert in conversions.items():
+        if name in series_df.columns:
+            series_df = series_df.withColumn(name, convert(F.col(name)))
+    return series_df
 
 
 def station_unit_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
