@@ -114,7 +114,7 @@ def qc_scan(
 
 
 def pass_rates(flags: DataFrame, checks: Mapping[str, str], keys: Sequence[str] = ("station",)) -> DataFrame:
-    """Per key and check: points checked, points flagged, pass percentage and verdict.
+    """Per key and check: points checked, points flagged, pass percentage and whether it passed.
 
     ``checks`` maps a check name to the boolean flag column it reads. The result is long: one row
     per key and check, built with a single aggregation and ``stack``.

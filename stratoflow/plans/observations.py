@@ -72,7 +72,7 @@ QC_CHECKS = {
 
 
 def qc_pass_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per station and check: points checked, flagged, pass percentage and verdict."""
+    """Per station and check: points checked, flagged, pass percentage and whether it passed."""
     return pass_rates(_qc_flags(spark, tables_dir), QC_CHECKS)
 
 
