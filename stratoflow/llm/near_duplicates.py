@@ -9,7 +9,8 @@ in each region the join then goes on from pivots, with windows by the triangle i
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ LOWER_CODES = BYTE_CODES[np.where((np.arange(256) >= 65) & (np.arange(256) <= 90
 WEIGHTS = mix(np.arange(1000, 1064, dtype=np.uint64)) | np.uint64(1)
 #: Sets whose regions a task remembers having sent, so that it sends copies only once.
 REMEMBERED = 500_000
+#: Members of a region that one task compares with all others of it.
+REGION_BLOCK = 2000
 
 
 def shingle_sets(offsets: np.ndarray, data: np.ndarray, words: int) -> Iterator[np.ndarray]:
@@ -132,18 +135,29 @@ def _placed(docs: DataFrame, text: str, words: int, percent: int) -> DataFrame:
     return docs.select(text).mapInArrow(place, "region long, name long")
 
 
+def _parities(own: np.ndarray) -> np.ndarray:
+    """For each of 512 parts of the hash space, whether the set's members there are odd in number.
+
+    Two sets whose parities differ in d parts differ in d members at least.
+    """
+    odd = np.bincount((own & np.uint64(511)).astype(np.int64), minlength=512) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sets(docs: DataFrame, text: str, words: int) -> DataFrame:
-    """(name, shingles) of the documents' sets."""
+    """(name, shingles, parities) of the documents' sets."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, offsets, data in byte_blocks(batch.column(0)):
                 own = list(shingle_sets(offsets, data, words))
-                bounds = pa.array(np.concatenate([[0], np.cumsum([len(o) for o in own])]), pa.int32())
-                lists = pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(own).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array([_name(o) for o in own], pa.int64()), lists], ["name", "shingles"])
+                columns = [pa.array([_name(o) for o in own], pa.int64())]
+                for arrays in (own, [_parities(o) for o in own]):
+                    bounds = pa.array(np.concatenate([[0], np.cumsum([len(a) for a in arrays])]), pa.int32())
+                    columns.append(pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(arrays).view(np.int64))))
+                yield pa.RecordBatch.from_arrays(columns, ["name", "shingles", "parities"])
 
-    return docs.select(text).mapInArrow(build, "name long, shingles array<long>")
+    return docs.select(text).mapInArrow(build, "name long, shingles array<long>, parities array<long>")
 
 
 def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -155,44 +169,66 @@ def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("name", "pivot", "common", (F.col("total") - F.col("common")).alias("united"))
 
 
+def _joined(labels: DataFrame, measured: DataFrame, percent: int) -> DataFrame:
+    """The labels after the similar ones among the measured pairs have been linked."""
+    links = measured.where(100 * F.col("common") >= percent * F.col("united"))
+    edges = links.join(labels.toDF("name", "a"), "name").join(labels.toDF("pivot", "b"), "pivot").select("a", "b")
+    joined = components(edges)
+    return checkpointed(labels.join(joined, labels.label == joined.node, "left").select("name", F.coalesce("component", "label").alias("label")))
+
+
+def _open(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members, with labels, of the regions that hold more than one label yet."""
+    region = Window.partitionBy("region")
+    labelled = members.join(labels, "name").withColumn("least", F.min("label").over(region)).withColumn("most", F.max("label").over(region))
+    return checkpointed(labelled.where("least < most").drop("least", "most"))
+
+
+def _pairs(facing: DataFrame) -> DataFrame:
+    return facing.select(F.least("name", "pivot").alias("name"), F.greatest("name", "pivot").alias("pivot")).distinct()
+
+
 def _labels(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(name, label) with one label for all sets that links connect.
 
-    Every region takes a pivot and measures its members against it. Regions whose members are then all
-    connected are done. The others go on without their pivots and with four times as many new ones each
-    round, but only for pairs that links don't connect yet and whose distances from the first pivot differ
-    by no more than the radius, since the triangle inequality rules out all others.
+    Every region's smallest name is its pivot. First each set is measured against one pivot only, the nearest,
+    which is the one that it shares most regions with; that connects most of what belongs together. Regions
+    whose members are then all connected are done. In the others every member is measured against the pivot.
+    Where that leaves members apart, they are compared with each other, but only if their distances from the
+    pivot differ by no more than the radius, as the triangle inequality demands of a link, and if their
+    parities differ in no more parts than similar sets have different members.
     """
-    radius = (100 - percent) / 100 + 1e-9
+    shingles = sets.select("name", "shingles")
     labels = checkpointed(members.select("name", F.col("name").alias("label")).distinct())
-    members = members.withColumn("distance", F.lit(None).cast("double"))
-    pivots = 1
-    while True:
-        region = Window.partitionBy("region")
-        open_regions = members.join(labels, "name").withColumn("least", F.min("label").over(region)).withColumn("most", F.max("label").over(region))
-        ranked = open_regions.where("least < most").drop("least", "most").withColumn("rank", F.row_number().over(region.orderBy("name")))
-        ranked = checkpointed(ranked)
-        if ranked.isEmpty():
-            return labels
-        chosen = ranked.where(F.col("rank") <= pivots).select("region", *(F.col(c).alias(f"pivot_{c}") for c in ("name", "label", "distance", "rank")))
-        near = F.coalesce(F.abs(F.col("distance") - F.col("pivot_distance")) <= radius, F.lit(True))
-        facing = ranked.join(chosen, "region").where((F.col("label") != F.col("pivot_label")) & near)
-        pairs = facing.select(F.least("name", "pivot_name").alias("name"), F.greatest("name", "pivot_name").alias("pivot")).distinct()
-        measured = checkpointed(_measured(pairs, sets))
-        links = measured.where(100 * F.col("common") >= percent * F.col("united"))
-        named = labels.toDF("name", "a")
-        edges = links.join(named, "name").join(labels.toDF("pivot", "b"), "pivot").select("a", "b")
-        joined = components(edges)
-        labels = labels.join(joined, labels.label == joined.node, "left").select("name", F.coalesce("component", "label").alias("label"))
-        labels = checkpointed(labels)
-        rest = ranked.where(F.col("rank") > pivots).select("region", "name", "distance")
-        if pivots == 1:
-            first = chosen.select("region", F.col("pivot_name").alias("pivot"))
-            known = measured.select("name", "pivot", (1 - F.col("common") / F.col("united")).alias("measured"))
-            rest = rest.join(first, "region").join(known.toDF("a", "b", "measured"), (F.col("a") == F.least("name", "pivot")) & (F.col("b") == F.greatest("name", "pivot")), "left")
-            rest = rest.select("region", "name", F.col("measured").alias("distance"))
-        members = rest
-        pivots *= 4
+    first = F.min("name").over(Window.partitionBy("region")).alias("pivot")
+
+    shared = members.select("name", first).where("name != pivot").groupBy("name", "pivot").count()
+    nearest = shared.groupBy("name").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot"))
+    labels = _joined(labels, checkpointed(_measured(_pairs(nearest), shingles)), percent)
+
+    left = _open(members, labels).select("region", "name", first)
+    measured = checkpointed(_measured(_pairs(left.where("name != pivot")), shingles))
+    labels = _joined(labels, measured, percent)
+
+    distance = (1 - F.col("common") / F.col("united")).alias("distance")
+    known = measured.select("name", "pivot", distance).unionByName(measured.select(F.col("pivot").alias("name"), F.col("name").alias("pivot"), distance))
+    left = _open(left.join(known, ["name", "pivot"]).select("region", "name", "distance"), labels)
+    region = Window.partitionBy("region")
+    left = left.join(sets.select("name", F.size("shingles").alias("size"), "parities"), "name")
+    left = left.withColumn("block", F.floor((F.row_number().over(region.orderBy("name")) - 1) / REGION_BLOCK)).withColumn("last", F.count("*").over(region))
+    blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("last") - 1) / REGION_BLOCK))).alias("block")
+    left = checkpointed(left)
+    other = left.select("region", blocks, *(F.col(c).alias(f"other_{c}") for c in ("name", "label", "distance", "size", "parities")))
+    differing = reduce(add, (F.bit_count(F.col("parities")[i].bitwiseXOR(F.col("other_parities")[i])) for i in range(8)))
+    near = (
+        (F.col("name") < F.col("other_name"))
+        & (F.col("label") != F.col("other_label"))
+        & (F.abs(F.col("distance") - F.col("other_distance")) <= (100 - percent) / 100 + 1e-9)
+        & (differing * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent))
+    )
+    same = (left.region == other.region) & (left.block == other.block)
+    facing = left.join(other, same & near).select("name", F.col("other_name").alias("pivot"))
+    return _joined(labels, checkpointed(_measured(facing.distinct(), shingles)), percent)
 
 
 def near_duplicate_groups(
