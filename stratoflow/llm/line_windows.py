@@ -46,16 +46,16 @@ def drop_repeated_windows(docs: DataFrame, lines: int = WINDOW_LINES, key: str =
     kept = runs.groupBy("window").agg(F.min("place").alias("kept"), F.max("place").alias("latest")).where("kept < latest").drop("latest")
     later = runs.join(kept, "window").where("place > kept")
     covered = later.select("place.owner", F.explode(F.sequence("place.first", "last")).alias("line"))
-    covered = covered.groupBy("owner").agg(F.collect_set("line").alias("covered"))
+    covered = covered.groupBy("owner").agg(F.collect_set("line").alias("lines"))
 
     def rest(own: Column) -> Column:
-        left = F.array_except(F.sequence(F.lit(0), F.size(own) - 1), F.col("covered"))
+        left = F.array_except(F.sequence(F.lit(0), F.size(own) - 1), covered.lines)
         return F.array_join(F.transform(left, lambda at: own[at]), "\n")
 
-    cut = F.transform(F.array(F.split(F.col(text), "\n")), rest)[0]
-    changed = {text: F.when(F.col("covered").isNull(), F.col(text)).otherwise(cut).alias(text)}
+    cut = F.transform(F.array(F.split(docs[text], "\n")), rest)[0]
+    changed = {text: F.when(covered.lines.isNull(), docs[text]).otherwise(cut).alias(text)}
     joined = docs.join(covered, docs[key] == covered.owner, "left")
-    removed = F.when(F.col("covered").isNull(), 0).otherwise(F.size("covered"))
+    removed = F.when(covered.lines.isNull(), 0).otherwise(F.size(covered.lines))
     return joined.select(*(changed.get(c, docs[c]) for c in columns), removed.alias("n_lines_removed"))
 
 

@@ -26,6 +26,8 @@ REPEATED_BYTES = 100
 SEED_BYTES = 32
 #: Start positions of one text that are worked on at a time.
 SPAN = 4 << 20
+#: Columns that are joined to the documents for a while.
+OWNER, MARKS, MORE = "_repeat_owner", "_repeat_marks", "_repeat_more"
 
 
 def _first_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -116,7 +118,7 @@ def _excerpts(marked: DataFrame, key: str, text: str, length: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, texts, marks = (batch.column(batch.schema.get_field_index(c)) for c in (key, text, "marks"))
+            keys, texts, marks = (batch.column(batch.schema.get_field_index(c)) for c in (key, text, MARKS))
             rows, starts, suffixes, parts = [], [], [], []
             for row in np.flatnonzero(marks.is_valid().to_numpy(zero_copy_only=False)).tolist():
                 still_open = [m for m in marks[row].as_py() if m["suffix"] is not None]
@@ -208,15 +210,15 @@ def drop_repeated_substrings(docs: DataFrame, length: int = REPEATED_BYTES, key:
     runs = runs.where(gone | (F.col("least") < F.col("most")))
     runs = written(runs.select("owner", "start", "count", F.when(~gone, F.col("suffix")).alias("suffix")), "repeats")
 
-    marks = runs.groupBy("owner").agg(F.collect_list(F.struct("start", "count", "suffix")).alias("marks"))
-    marked = docs.join(marks, docs[key] == marks.owner, "left").drop("owner")
+    marks = runs.groupBy(F.col("owner").alias(OWNER)).agg(F.collect_list(F.struct("start", "count", "suffix")).alias(MARKS))
+    marked = docs.join(marks, docs[key] == marks[OWNER], "left").drop(OWNER)
     induced = _induced(_excerpts(marked, key, text, length), length)
-    more = induced.groupBy("owner").agg(F.collect_list(F.struct("start", "count")).alias("more"))
-    marked = marked.join(more, marked[key] == more.owner, "left").drop("owner")
+    more = induced.groupBy(F.col("owner").alias(OWNER)).agg(F.collect_list(F.struct("start", "count")).alias(MORE))
+    marked = marked.join(more, marked[key] == more[OWNER], "left").drop(OWNER)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, marks, more = (batch.column(batch.schema.get_field_index(c)).to_pylist() for c in (text, "marks", "more"))
+            texts, marks, more = (batch.column(batch.schema.get_field_index(c)).to_pylist() for c in (text, MARKS, MORE))
             found = []
             for own, covered, others in zip(texts, marks, more, strict=True):
                 data = (own or "").encode()
