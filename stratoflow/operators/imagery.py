@@ -61,12 +61,13 @@ def band_stack(primary: DataFrame, bands=BANDS) -> DataFrame:
 
 
 def write_stack(stack: DataFrame, files: DataFrame, path: str, tile: int = 500) -> None:
-    """Store stacks partitioned by satellite and scan date, clustered in ``tile``-pixel tiles, and the
-    file each band came from beside them. Only the partitions written are replaced."""
-    spark = stack.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    """Store stacks partitioned by satellite, date and scan, clustered in ``tile``-pixel tiles, and the
+    file each band came from beside them. Only the scans written are replaced."""
+    parts = ["satellite", "date", "scan"]
+    scan = F.date_format("scan_time", "HHmmss")
     out = (
         stack.withColumn("date", F.to_date("scan_time"))
+        .withColumn("scan", scan)
         .withColumn("tile_row", F.floor(F.col("row") / tile).cast("int"))
         .withColumn("tile_col", F.floor(F.col("col") / tile).cast("int"))
     )
@@ -74,7 +75,9 @@ def write_stack(stack: DataFrame, files: DataFrame, path: str, tile: int = 500)
         out.repartitionByRange("satellite", "date", "scan_time", "tile_row", "tile_col")
         .sortWithinPartitions("scan_time", "tile_row", "tile_col", "row", "col")
         .write.mode("overwrite")
-        .partitionBy("satellite", "date")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*parts)
         .parquet(f"{path}/stack")
     )
-    files.withColumn("date", F.to_date("scan_time")).write.mode("overwrite").partitionBy("satellite", "date").parquet(f"{path}/band_files")
+    sources = files.withColumn("date", F.to_date("scan_time")).withColumn("scan", scan)
+    sources.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(f"{path}/band_files")

@@ -53,14 +53,15 @@ def radar_boxes(requests: DataFrame) -> DataFrame:
     )
 
 
-def sites_in_boxes(boxes: DataFrame, sites: DataFrame, cell_deg: float = 1.0, max_cells: int = 64800) -> DataFrame:
+def sites_in_boxes(boxes: DataFrame, sites: DataFrame, cell_deg: float = 1.0) -> DataFrame:
     """Pairs (request, site) with the site inside the request's box (bounds inclusive).
 
-    A range join without an all-pairs product: boxes are cut into whole-degree cells (at most
-    ``max_cells``, the whole globe at 1 degree), sites are keyed by their cell, and the equi join on
+    A range join without an all-pairs product: boxes are cut down to valid coordinates
+    and into whole-degree cells (the whole globe has 64,800), sites are keyed by their cell, and the equi join on
     cell is followed by the exact test.
     """
-    cells = boxes.where((F.col("w") <= F.col("e")) & (F.col("s") <= F.col("n"))).select(
+    on_globe = {c: F.greatest(F.lit(-limit), F.least(F.lit(limit), F.col(c))) for c, limit in (("w", 180.0), ("e", 180.0), ("s", 90.0), ("n", 90.0))}
+    cells = boxes.where((F.col("w") <= F.col("e")) & (F.col("s") <= F.col("n"))).withColumns(on_globe).select(
         "request_id",
         "ts",
         "w",

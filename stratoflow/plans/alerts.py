@@ -19,9 +19,9 @@ from stratoflow.plans.metrics import ALERT_STEP_S, WEEK_END, WEEK_START, samples
 RULES = (
     ("HighTaskFailureRate", "warning", "task_failure_share", ">", 0.1, 300),
     ("CriticalTaskFailureRate", "critical", "task_failure_share", ">", 0.5, 120),
-    ("NoTasksProcessed", "warning", "task_rate", "==", 0.0, 900),
+    ("NoTasksExecuting", "warning", "task_rate", "==", 0.0, 900),
     ("LowWorkerCount", "warning", "active_workers", "<", 2.0, 600),
-    ("NoWorkersAvailable", "critical", "active_workers", "==", 0.0, 300),
+    ("NoActiveWorkers", "critical", "active_workers", "==", 0.0, 300),
     ("HighQueueDepth", "warning", "queue_depth", ">", 100.0, 600),
     ("CriticalQueueDepth", "critical", "queue_depth", ">", 500.0, 300),
     ("HighDownloadFailureRate", "warning", "download_failure_share", ">", 0.2, 300),
@@ -29,7 +29,7 @@ RULES = (
     ("CriticalQCPassRate", "critical", "qc_pass_rate", "<", 50.0, 300),
     ("HighErrorRate", "warning", "error_rate", ">", 1.0, 300),
     ("CriticalErrorRate", "critical", "error_rate", ">", 5.0, 120),
-    ("LongRunningTasks", "warning", "mean_task_seconds", ">", 1800.0, 900),
+    ("SlowTaskExecution", "warning", "mean_task_seconds", ">", 1800.0, 900),
     ("HighCPUUsage", "warning", "cpu_busy_pct", ">", 80.0, 600),
     ("CriticalCPUUsage", "critical", "cpu_busy_pct", ">", 95.0, 300),
     ("HighMemoryUsage", "warning", "memory_used_pct", ">", 80.0, 600),
@@ -37,8 +37,10 @@ RULES = (
     ("HighDiskUsage", "warning", "disk_used_pct", ">", 80.0, 600),
     ("CriticalDiskUsage", "critical", "disk_used_pct", ">", 95.0, 300),
     ("DiskWillFillIn24Hours", "warning", "predicted_free_disk", "<", 0.0, 300),
-    ("TargetDown", "warning", "up", "==", 0.0, 300),
-    ("HighLocalStorageUsage", "warning", "storage_used_bytes", ">", 100.0 * 1024**3, 600),
+    ("ExporterDown", "warning", "up", "==", 0.0, 300),
+    ("RedisDown", "critical", "up_redis", "==", 0.0, 60),
+    ("PrometheusDown", "critical", "up_prometheus", "==", 0.0, 300),
+    ("HighStorageUsage", "warning", "storage_used_bytes", ">", 100.0 * 1024**3, 600),
 )
 UNEVALUATED_RULES = (
     "SlowDownloads",
@@ -46,8 +48,6 @@ UNEVALUATED_RULES = (
     "HighNetworkErrors",
     "RedisHighMemory",
     "RedisHighConnections",
-    "RedisDown",
-    "PrometheusDown",
 )
 
 
@@ -56,9 +56,10 @@ def _grid(df: DataFrame, range_s: int) -> DataFrame:
 
 
 def _gauge(s: DataFrame, metric: str, by: str | None, agg) -> DataFrame:
+    """The latest value of each series within five minutes, reduced by one label or kept per series."""
     g = _grid(M.valid_samples(s.where(F.col("metric") == metric)), 300)
     last = g.groupBy("metric", "labels", "t").agg(F.max_by("value", "ts").alias("value"))
-    key = M.label(by) if by else F.lit("")
+    key = M.label(by) if by else F.col("labels")
     return last.groupBy(key.alias("series"), F.col("t").alias("ts")).agg(agg("value").alias("value"))
 
 
@@ -75,7 +76,7 @@ def signals(spark: SparkSession, tables_dir: str) -> DataFrame:
         out.append(df.select(F.lit(name).alias("signal"), "series", "ts", "value"))
 
     tasks = _rates(s, F.col("metric") == "weather_task_total", 300).withColumn("status", M.label("status"))
-    share = tasks.groupBy(F.lit("").alias("series"), "ts").agg(
+    share = tasks.groupBy(M.label("task_name").alias("series"), "ts").agg(
         F.try_divide(F.coalesce(F.sum(F.when(F.col("status") == "failure", F.col("rate"))), F.lit(0.0)), F.sum("rate")).alias("value")
     )
     add("task_failure_share", share.where(F.col("value").isNotNull()))
@@ -115,8 +116,10 @@ def signals(spark: SparkSession, tables_dir: str) -> DataFrame:
         WEEK_START, WEEK_END, ALERT_STEP_S, 3600, 86400.0,
     )
     add("predicted_free_disk", pred.select(M.label("instance").alias("series"), "ts", F.col("predicted").alias("value")))
-    add("up", _gauge(s, "up", "instance", F.min))
-    add("storage_used_bytes", _gauge(s, "weather_storage_used_bytes", None, F.sum))
+    add("up", _gauge(s, "up", None, F.min))
+    for job in ("redis", "prometheus"):
+        add(f"up_{job}", _gauge(s.where(M.label("job") == job), "up", None, F.min))
+    add("storage_used_bytes", _gauge(s.where(M.label("storage_type") == "local_tmp"), "weather_storage_used_bytes", None, F.sum))
     result = out[0]
     for df in out[1:]:
         result = result.unionByName(df)

@@ -14,7 +14,7 @@ from stratoflow.functions.units import hpa_to_inhg
 from stratoflow.functions.values import nan_to_null, normalize_station
 from stratoflow.operators.qc import MEASURES, MINIMUMS, STEP_LIMITS, pass_rates, qc_scan, station_series
 from stratoflow.operators.series import latest_per_key
-from stratoflow.tables import read_table
+from stratoflow.tables import read_table, stored_table
 
 QC_VARIABLES = ("temperature", "pressure", "wind_speed", "precipitation")
 
@@ -219,15 +219,12 @@ def upsert_observations(spark: SparkSession, updates: DataFrame, table_path: str
 
     checkpoint_root(spark)
     keyed = clean_reports(updates).where(F.col("ts").isNotNull()).withColumn("date", F.to_date("ts"))
-    try:
-        existing = spark.read.parquet(table_path)
-        touched = keyed.select("date").distinct()
-        existing = existing.join(touched, "date", "left_semi")
-    except Exception:
-        existing = None
+    existing = stored_table(spark, table_path)
+    if existing is not None:
+        existing = existing.join(keyed.select("date").distinct(), "date", "left_semi")
     merged = merge_latest(existing, keyed).withColumn("date", F.to_date("ts")).checkpoint(eager=True)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    merged.repartition("date").write.mode("overwrite").partitionBy("date").parquet(table_path)
+    spread = merged.repartitionByRange("date", "station", "ts")
+    spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table_path)
     return merged
 
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratoflow.operators.qc import MINIMUMS, STEP_LIMITS, pass_rates, qc_scan, station_series
 from stratoflow.plans.observations import QC_CHECKS, QC_VARIABLES
 from stratoflow.session import checkpoint_root
 from stratoflow.sources import station_csv as S
-from stratoflow.tables import read_table
+from stratoflow.tables import read_table, stored_table
 
 
 def report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,26 +27,41 @@ def station_batch_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_station_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
-    """The strict ingestion job: write observations partitioned by date (replacing only the dates
-    touched), quarantine dropped lines, run the QC on the written rows and record pass rates per
-    station and check. Returns the pass-rate table.
+    """The strict ingestion job: merge observations into the stored ones of the dates touched, quarantine
+    dropped lines, run the QC on the written rows and record pass rates per station and check. Returns the
+    pass-rate table. Of rows with the same station and time the one from the last file counts, the
+    quarantine holds each file's lines once, and running the job again changes nothing.
 
     ``out_dir`` receives ``observations/``, ``quarantine/``, ``qc_flags/`` and ``qc_pass_rate/``.
     """
     checkpoint_root(spark)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     obs = S.read_strict(lines).withColumn("date", F.to_date("ts"))
-    obs.repartition("date").write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/observations")
-    S.quarantine(lines).write.mode("append").parquet(f"{out_dir}/quarantine")
-    written = spark.read.parquet(f"{out_dir}/observations").join(obs.select("date").distinct(), "date", "left_semi")
+    stored = stored_table(spark, f"{out_dir}/observations")
+    if stored is not None:
+        others = stored.join(obs.select("date").distinct(), "date", "left_semi").join(lines.select(F.col("file_path").alias("source_file")).distinct(), "source_file", "left_anti")
+        obs = obs.unionByName(others)
+        last = F.max("source_file").over(Window.partitionBy("station", "ts"))
+        obs = obs.withColumn("_last", last).where("source_file = _last").drop("_last")
+    written = obs.checkpoint()
+    _replace(written.repartitionByRange("date", "station", "ts"), "date", f"{out_dir}/observations")
+
+    dropped, known = S.quarantine(lines), stored_table(spark, f"{out_dir}/quarantine")
+    if known is not None:
+        dropped = dropped.join(known, ["file_path", "line_no"], "left_anti")
+    dropped.checkpoint().write.mode("append").parquet(f"{out_dir}/quarantine")
     series = station_series(written.select("station", "ts", *QC_VARIABLES, "source_file").withColumn("received", F.lit(None).cast("timestamp")))
     flags = qc_scan(series.select("station", "ts", "obs_day", *QC_VARIABLES), STEP_LIMITS, list(QC_VARIABLES), MINIMUMS).checkpoint()
-    flags.withColumn("date", F.to_date("ts")).write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/qc_flags")
+    _replace(flags.withColumn("date", F.to_date("ts")), "date", f"{out_dir}/qc_flags")
     rates = pass_rates(flags, QC_CHECKS)
-    rates.write.mode("overwrite").parquet(f"{out_dir}/qc_pass_rate")
+    _replace(rates, "station", f"{out_dir}/qc_pass_rate")
     return rates
 
 
+def _replace(rows: DataFrame, partition: str, path: str) -> None:
+    """Write the rows over the partitions they belong to and leave all others."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+
+
 # DuckDB statements of the same results, over views named like the tables.
 _DEC = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'"
 _PARSED_SQL = f"""

@@ -26,15 +26,16 @@ from stratoflow.session import ensure_utc, scratch_path
 from stratoflow.sources import station_csv as S
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """A file stream over the Parquet files of table ``name`` in ``tables_dir``."""
+def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1000) -> DataFrame:
+    """A file stream over table ``name`` in ``tables_dir``, be it one Parquet file or a folder of part files.
+
+    The path is given as a pattern since a file stream takes a single file only in that form."""
     ensure_utc(spark)
     schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(tables_dir)
+        .parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")
     )
 
 
@@ -127,12 +128,20 @@ def stream_obs_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_station_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station CSV lines read strictly as they land, each line once across batches and restarts.
 
-    Each arriving file of the lines table holds whole CSV files, so headers and their data lines
-    arrive in the same batch."""
+    A file's header and its lines may land in different batches. Lines are stored as they come, and each
+    batch reads anew all stored lines of the files it touches; of each file the latest reading counts."""
     sink, ckpt = _paths(spark, "station_ingest", tables_dir)
-    stream = table_stream(spark, tables_dir, "report_lines")
-    run_available(stream.writeStream.foreachBatch(batch_writer(sink, S.read_strict)), ckpt)
-    return spark.read.parquet(sink).drop("batch")
+    landed = f"{sink}-lines"
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{landed}/batch={batch_id}")
+        touched = df.select("file_path").distinct()
+        lines = df.sparkSession.read.parquet(landed).drop("batch").join(touched, "file_path", "left_semi")
+        S.read_strict(lines).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    run_available(table_stream(spark, tables_dir, "report_lines").writeStream.foreachBatch(write), ckpt)
+    read = spark.read.parquet(sink).withColumn("_latest", F.max("batch").over(Window.partitionBy("source_file")))
+    return read.where("batch = _latest").drop("batch", "_latest")
 
 
 def stream_station_files(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
@@ -223,10 +232,11 @@ def _health(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd
 
 def stream_source_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-source ingestion health kept in checkpointed state across restarts; failure alerts are
-    written beside the states. Events more than a day late are dropped by the watermark."""
+    written beside the states. Late events count like any other, so the result is that of the whole table;
+    the price is a remembered ``seq`` per event."""
     sink, ckpt = _paths(spark, "source_health", tables_dir)
     s = table_stream(spark, tables_dir, "ingest_events").where(F.col("stage") == "run")
-    s = s.withWatermark("ts", "1 day").dropDuplicates(["seq"])
+    s = s.dropDuplicates(["seq"])
     out = s.groupBy("source").applyInPandasWithState(_health, HEALTH_OUT, HEALTH_STATE, "update", GroupStateTimeout.NoTimeout)
     run_available(out.writeStream.outputMode("update").foreachBatch(batch_writer(sink)), ckpt)
     states = latest_by_batch(spark, sink, ["kind", "source"]).where(F.col("kind") == "state")
@@ -257,13 +267,22 @@ def _staleness(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator
         rows = pd.concat(list(pdfs)).sort_values(["ts", "seq"])
         for r in rows.itertuples(index=False):
             interval = int(r.interval_minutes)
+            if not r.success:
+                continue
             if last is not None and r.ts <= last:
                 continue
             if last is not None and not alerted and r.ts - last > pd.Timedelta(minutes=2 * interval):
                 alerts.append((source, last, last + pd.Timedelta(minutes=2 * interval)))
             last, alerted = r.ts, False
+        if last is not None and not alerted:
+            due = last + pd.Timedelta(minutes=2 * interval)
+            due_ms = int(due.timestamp() * 1000) + 1
+            if due_ms > state.getCurrentWatermarkMs():
+                state.setTimeoutTimestamp(due_ms)
+            else:
+                alerts.append((source, last, due))
+                alerted = True
         state.update((last, interval, alerted))
-        state.setTimeoutTimestamp(int((last + pd.Timedelta(minutes=2 * interval)).timestamp() * 1000) + 1)
     yield _typed(pd.DataFrame(alerts, columns=["source", "last_success", "alert_ts"]), STALE_OUT)
 
 
@@ -271,7 +290,7 @@ def stream_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts while a source stays quiet longer than twice its expected interval (event time)."""
     sink, ckpt = _paths(spark, "staleness", tables_dir)
     exp = R.expected_sources(spark)
-    s = table_stream(spark, tables_dir, "ingest_events").where((F.col("stage") == "run") & F.col("success"))
+    s = table_stream(spark, tables_dir, "ingest_events").where(F.col("stage") == "run")
     s = s.join(F.broadcast(exp), "source").withWatermark("ts", "10 minutes").dropDuplicatesWithinWatermark(["seq"])
     out = s.groupBy("source").applyInPandasWithState(_staleness, STALE_OUT, STALE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     run_available(out.writeStream.outputMode("append").foreachBatch(batch_writer(sink)), ckpt)
