@@ -10,95 +10,247 @@ from __future__ import annotations
 
 import heapq
 import math
-import random
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratoflow.llm.arrays import Rolling, code_points, mix, ragged, text_blocks
 from stratoflow.llm.pretokens import tokenizer_file
 from stratoflow.tables import read_table
 
 SAMPLES = 3
 SPACE = "▁"
-REMEMBERED = 200_000
+WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
+#: Choices of known words that a task keeps between blocks of texts.
+REMEMBERED = 2_000_000
+
+
+def _uniform(seeds: np.ndarray, turn: int, at: np.ndarray | int = 0) -> np.ndarray:
+    """A number between 0 and 1 for each seed, turn and place, the same wherever the text is handled."""
+    counters = np.atleast_1d(at).astype(np.uint64) + np.uint64((turn << 40) + 1)
+    return ((mix(seeds + mix(counters)) >> np.uint64(12)) + 0.5) * 2.0**-52
+
+
+def _below(centre: np.ndarray, limit: np.ndarray, uniform: np.ndarray) -> np.ndarray:
+    """Gumbel values around ``centre``, given that they are less than ``limit``."""
+    return centre - np.log(np.exp(np.minimum(centre - limit, 700)) - np.log(uniform))
+
+
+def _hashes(text: str) -> Rolling:
+    return Rolling(mix(code_points(text).astype(np.uint64) + np.uint64(1)))
 
 
 class Lattice:
-    """The pieces that may start at each place of a word, with their share of all ways to go on from there."""
+    """The pieces that may start at each place of a word, with their share of all ways to go on from there.
+
+    Words are numbered as they come. Their places, the choices at each place and the ids of each choice lie in
+    one array each, so that all words of a block of texts are walked through together.
+    """
 
     def __init__(self, model: str):
         pieces = sentencepiece.SentencePieceProcessor(model_file=model)
         usable = [i for i in range(pieces.get_piece_size()) if not (pieces.is_control(i) or pieces.is_unknown(i))]
         self.bytes = {int(pieces.id_to_piece(i)[3:5], 16): i for i in usable if pieces.is_byte(i)}
-        #: Merges are ranked, not weighed; frequencies fall about as one over the rank.
-        self.pieces = {pieces.id_to_piece(i): (i, -math.log(i + 1)) for i in usable if not pieces.is_byte(i)}
-        self.longest = max(map(len, self.pieces))
+        self.pieces = np.array([i for i in usable if not pieces.is_byte(i)])
+        texts = [pieces.id_to_piece(i) for i in self.pieces.tolist()]
+        ends = np.cumsum([0, *map(len, texts)])
+        hashes = _hashes("".join(texts))(ends[:-1], ends[1:])
+        order = np.argsort(hashes)
+        self.hashes, self.pieces, self.longest = hashes[order], self.pieces[order], max(map(len, texts))
         self.fallback = -math.log(pieces.get_piece_size())
-        self.words: dict[str, list] = {}
-
-    def places(self, word: str) -> list[list[tuple[float, int, tuple[int, ...]]]]:
-        """For each place of the word: (share, end, piece ids) of the pieces that start there."""
-        if word not in self.words:
-            if len(self.words) > REMEMBERED:
-                self.words.clear()
-            mass, places = [0.0] * (len(word) + 1), [[] for _ in word]
-            for at in range(len(word) - 1, -1, -1):
-                found = []
-                for end in range(at + 1, min(len(word), at + self.longest) + 1):
-                    if piece := self.pieces.get(word[at:end]):
-                        found.append((piece[1] + mass[end], end, piece[:1]))
-                if not found or found[0][1] > at + 1:
-                    ids = tuple(self.bytes[b] for b in word[at].encode())
-                    found.append((len(ids) * self.fallback + mass[at + 1], at + 1, ids))
-                top = max(f[0] for f in found)
-                mass[at] = top + math.log(sum(math.exp(f[0] - top) for f in found))
-                places[at] = [(math.exp(weight - mass[at]), end, ids) for weight, end, ids in found]
-            self.words[word] = places
-        return self.words[word]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        #: First place of each word, first choice of each place, first id of each choice; each with a last end.
+        self.word_places, self.place_choices, self.choice_ids = (np.zeros(1, np.int64) for _ in range(3))
+        #: Of each choice: its place, the place it leads to, its share and that of all others.
+        self.place, self.next = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.share, self.others = np.zeros(0), np.zeros(0)
+        self.ids = np.zeros(0, np.int32)
+
+    def _choices(self, text: str, end: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(place, length, weight, number of ids, ids) of every choice; ``end`` is where each place's word ends."""
+        hashes, places = _hashes(text), np.arange(len(text))
+        at, lengths, found = [], [], []
+        for length in range(1, self.longest + 1):
+            places = places[places + length <= end[places]]
+            own = hashes(places, places + length)
+            near = np.minimum(np.searchsorted(self.hashes, own), len(self.hashes) - 1)
+            hit = self.hashes[near] == own
+            at.append(places[hit])
+            lengths.append(np.full(len(at[-1]), length))
+            found.append(self.pieces[near[hit]])
+        single = np.zeros(len(text), bool)
+        single[at[0]] = True
+        spelled = np.flatnonzero(~single)
+        spelling = [[self.bytes[b] for b in text[i].encode()] for i in spelled.tolist()]
+        sizes = np.array([len(x) for x in spelling], np.int64)
+        pieces = np.concatenate(found)
+        #: Merges are ranked, not weighed; frequencies fall about as one over the rank.
+        weights = np.concatenate([-np.log(pieces + 1.0), sizes * self.fallback])
+        ids = np.concatenate([pieces, np.array([i for x in spelling for i in x], np.int64)])
+        return np.concatenate([*at, spelled]), np.concatenate([*lengths, np.ones(len(spelled), np.int64)]), weights, np.concatenate([np.ones(len(pieces), np.int64), sizes]), ids
+
+    def _learn(self, words: list[str]) -> None:
+        """Add words to the arrays, all together: from the last place of each to the first."""
+        sizes = np.array([len(w) for w in words])
+        ends = np.cumsum(sizes)
+        end = np.repeat(ends, sizes)
+        at, length, weight, n_ids, ids = self._choices("".join(words), end)
+        id_from = np.cumsum(n_ids) - n_ids
+        order = np.lexsort((length, at, end[at] - at))
+        at, following, score = at[order], at[order] + length[order], weight[order]
+        mass = np.zeros(len(end) + 1)
+        cuts = np.flatnonzero(np.diff(end[at] - at, prepend=0, append=0)).tolist()
+        for a, z in zip(cuts, cuts[1:], strict=False):
+            own, to = at[a:z], following[a:z]
+            score[a:z] += np.where(to < end[own], mass[to], 0.0)
+            starts = np.flatnonzero(np.diff(own, prepend=-1))
+            top = np.maximum.reduceat(score[a:z], starts)
+            spread = np.repeat(top, np.diff(starts, append=z - a))
+            mass[own[starts]] = top + np.log(np.add.reduceat(np.exp(score[a:z] - spread), starts))
+        share = np.exp(score - mass[at])
+        likely = np.lexsort((-share, at))
+        at, following, share, order = at[likely], following[likely], share[likely], order[likely]
+        counts = np.bincount(at, minlength=len(end))
+        small = np.add.reduceat(np.where(share > 0.5, 0.0, share), np.cumsum(counts) - counts)
+        others = np.where(share > 0.5, small[at], 1 - share)
+
+        first = self.word_places[-1]
+        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words)), strict=True))
+        self.word_places = np.concatenate([self.word_places, first + ends])
+        self.place_choices = np.concatenate([self.place_choices, self.place_choices[-1] + np.cumsum(counts)])
+        self.choice_ids = np.concatenate([self.choice_ids, self.choice_ids[-1] + np.cumsum(n_ids[order])])
+        self.ids = np.concatenate([self.ids, ids[ragged(id_from[order], n_ids[order])].astype(np.int32)])
+        self.place, self.next = np.concatenate([self.place, first + at]), np.concatenate([self.next, first + following])
+        self.share, self.others = np.concatenate([self.share, share]), np.concatenate([self.others, others])
+
+    def _walk(self, at: np.ndarray, end: np.ndarray, seeds: np.ndarray, shift: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray]:
+        """(row, choice) of a random way through each row's places from ``at`` to ``end``, row by row."""
+        rows, parts = np.flatnonzero(at < end), []
+        at = at[rows]
+        while len(rows):
+            choice, last = self.place_choices[at], self.place_choices[at + 1] - 1
+            point = _uniform(seeds[rows], turn, 2 * (at + shift[rows])) - self.share[choice]
+            beyond = np.flatnonzero((point >= 0) & (choice < last))
+            while len(beyond):
+                choice[beyond] += 1
+                point[beyond] -= self.share[choice[beyond]]
+                beyond = beyond[(point[beyond] >= 0) & (choice[beyond] < last[beyond])]
+            parts.append((rows, choice))
+            at = self.next[choice]
+            on = at < end[rows]
+            rows, at = rows[on], at[on]
+        if not parts:
+            return rows, rows
+        rows, choices = (np.concatenate(p) for p in zip(*parts, strict=True))
+        order = np.argsort(rows, kind="stable")
+        return rows[order], choices[order]
+
+    def _branch(self, place: int, taken: tuple[int, ...], point: float) -> tuple[int, float]:
+        """One of the choices at a place that are not taken yet, and the share of those then left."""
+        first, end = self.place_choices[place : place + 2].tolist()
+        free = [(c, share) for c, share in enumerate(self.share[first:end].tolist(), first) if c not in taken]
+        point *= sum(share for _, share in free)
+        for chosen, share in free:
+            point -= share
+            if point < 0:
+                break
+        return chosen, sum(share for c, share in free if c != chosen)
+
+    def samples(self, texts: list[str], k: int, seeds: list[str]) -> tuple[list[list[tuple[float, float, np.ndarray]]], list[float]]:
+        """For each text up to ``k`` different segmentations, and the perturbed value of the one that would follow.
+
+        A segmentation is (log-probability, perturbed value, choices); they come by falling perturbed value. In
+        each turn, every text's best open branch is followed to the end, all texts together, and the best
+        branches that this passes are opened.
+        """
+        if len(self.share) > REMEMBERED:
+            self._forget()
+        split = [WORDS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        if new := list(dict.fromkeys(w for own in split for w in own if w not in self.numbers)):
+            self._learn(new)
+        words = np.array([self.numbers[w] for own in split for w in own], np.int64)
+        bounds = np.cumsum([0, *map(len, split)])
+        keys = np.array([int.from_bytes(blake2b(s.encode(), digest_size=8).digest(), "little") for s in seeds], np.uint64)
+        start, end = self.word_places[words], self.word_places[words + 1]
+        before = np.cumsum(end - start) - (end - start)
+        text_of = np.repeat(np.arange(len(texts)), np.diff(bounds))
+        shift = before - before[bounds[:-1][text_of]] - start
+
+        found = [[] for _ in texts]
+        #: Per text: (-perturbed value, serial number, path, index in it, choices taken there).
+        heaps: list[list[tuple]] = [[] for _ in texts]
+        nothing = np.zeros(0, np.int64)
+        values = -np.log(-np.log(_uniform(keys, 0)))
+        #: Branches to follow: text, value, word, place, log-probability so far, and the path up to there.
+        open_ = [(t, v, w, -1, 0.0, (nothing, nothing, np.zeros(0))) for t, (v, w) in enumerate(zip(values.tolist(), bounds.tolist(), strict=False))]
+        turn = 0
+        while open_:
+            turn += 1
+            of, value, word, place, base = (np.array(c) for c in list(zip(*open_, strict=True))[:5])
+            counts = bounds[of + 1] - word
+            rows = ragged(word, counts)
+            at = start[rows]
+            inside = place >= 0
+            at[(np.cumsum(counts) - counts)[inside]] = place[inside]
+            row, choice = self._walk(at, end[rows], keys[text_of[rows]], shift[rows], turn)
+            branch = np.repeat(np.arange(len(of)), counts)[row]
+            cuts = np.searchsorted(branch, np.arange(len(of) + 1)).tolist()
+            logs = np.log(self.share[choice])
+            so_far = np.empty(len(logs))
+            for a, z, own in zip(cuts, cuts[1:], base.tolist(), strict=False):
+                so_far[a:z] = np.cumsum(logs[a:z]) + own
+            passed = so_far - logs
+            with np.errstate(divide="ignore"):
+                centre = passed + np.log(self.others[choice])
+            drawn = _uniform(keys[of[branch]], turn, 2 * (self.place[choice] + shift[rows[row]]) + 1)
+            side = _below(centre, value[branch], drawn)
+            order = np.lexsort((-side, branch))
+            for (t, v, _, _, logp, path), a, z in zip(open_, cuts, cuts[1:], strict=False):
+                offset = len(path[0]) - a
+                path = tuple(np.concatenate(p) for p in zip(path, (choice[a:z], rows[row[a:z]], passed[a:z]), strict=True))
+                found[t].append((float(so_far[z - 1]) if z > a else logp, v, path[0]))
+                best = order[a : min(z, a + k)]
+                for i, own, c in zip(best.tolist(), side[best].tolist(), choice[best].tolist(), strict=True):
+                    if own > -math.inf:
+                        heapq.heappush(heaps[t], (-own, turn, i + offset, path, (c,)))
+
+            points, sides = (_uniform(keys, turn, (1 << 39) + i).tolist() for i in range(2))
+            open_ = []
+            for t in of.tolist():
+                if len(found[t]) < k and heaps[t]:
+                    negative, _, index, path, taken = heapq.heappop(heaps[t])
+                    logp, place = float(path[2][index]), self.place[path[0][index]]
+                    chosen, left = self._branch(place, taken, points[t])
+                    if left > 0:
+                        own = float(_below(logp + math.log(left), -negative, sides[t]))
+                        heapq.heappush(heaps[t], (-own, turn, index, path, (*taken, chosen)))
+                    logp, row = logp + math.log(self.share[chosen]), path[1][index]
+                    upto = (np.append(path[0][:index], chosen), path[1][: index + 1], path[2][: index + 1])
+                    open_.append((t, -negative, row, self.next[chosen], logp, upto))
+        return found, [-heap[0][0] if heap else -math.inf for heap in heaps]
+
+    def listed(self, paths: list[np.ndarray]) -> pa.ListArray:
+        """The piece ids of each path's choices."""
+        first = self.choice_ids
+        choices = np.concatenate([np.zeros(0, np.int64), *paths])
+        lengths = first[choices + 1] - first[choices]
+        ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([0, *map(len, paths)])]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(self.ids[ragged(first[choices], lengths)]))
 
     def sample(self, text: str, k: int, seed: str) -> list[tuple[float, float, list[int]]]:
         """(log-probability, perturbed, ids) of up to ``k`` different segmentations, by falling perturbed value."""
-        draw = random.Random(seed).random
-        places, base = [], 0
-        for word in re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+$", SPACE + text.replace(" ", SPACE)) if text else []:
-            places += [(base, own) for own in self.places(word)]
-            base += len(word)
-        found: list[tuple[float, float, list[int]]] = []
-        heap = [(math.log(-math.log(draw() or 0.5)), 0, 0.0, 0, (), None)]
-        serial = 0
-        while heap and len(found) < k:
-            negative, _, logp, at, taken, path = heapq.heappop(heap)
-            while at < len(places):
-                start, choices = places[at]
-                if len(choices) > len(taken) + 1:
-                    left = sum(c[0] for i, c in enumerate(choices) if i not in taken) if taken else 1.0
-                    point, chosen = draw() * left, -1
-                    for i, choice in enumerate(choices):
-                        if i not in taken:
-                            chosen, point = i, point - choice[0]
-                            if point < 0:
-                                break
-                    share = choices[chosen][0]
-                    if left > share:
-                        # The largest value among the other branches, given that this one's is larger.
-                        centre = logp + math.log(left - share)
-                        value = centre - math.log(math.exp(min(centre + negative, 700)) - math.log(draw() or 0.5))
-                        serial += 1
-                        heapq.heappush(heap, (-value, serial, logp, at, (*taken, chosen), path))
-                else:
-                    chosen = next(i for i in range(len(choices)) if i not in taken)
-                share, end, ids = choices[chosen]
-                logp, at, taken, path = logp + math.log(share), start + end, (), (path, ids)
-            pieces = []
-            while path:
-                pieces.append(path[1])
-                path = path[0]
-            found.append((logp, -negative, [i for ids in reversed(pieces) for i in ids]))
-        return found
+        found = self.samples([text], k, [seed])[0][0]
+        ids = self.listed([f[2] for f in found]).to_pylist()
+        return [(logp, value, own) for (logp, value, _), own in zip(found, ids, strict=True)]
 
 
 _lattices: dict[str, Lattice] = {}
@@ -119,20 +271,17 @@ def sample_segmentations(docs: DataFrame, model: str, keys: list[str], text: str
         lattice = _lattices.setdefault(model, None) or Lattice(model)
         _lattices[model] = lattice
         for batch in batches:
-            own_keys = zip(*(batch.column(i).to_pylist() for i in range(len(keys))), strict=True)
-            rows, columns = [], ([], [], [], [])
-            for row, (key, own) in enumerate(zip(own_keys, batch.column(len(keys)).to_pylist(), strict=True)):
-                found = lattice.sample(own or "", k + 1, f"{seed}:{key}")
-                limit = found[k][1] if len(found) > k else -math.inf
-                for number, (logp, _, ids) in enumerate(found[:k], 1):
-                    inclusion = -math.expm1(-math.exp(min(logp - limit, 700)))
-                    rows.append(row)
-                    for column, value in zip(columns, (number, logp, inclusion, ids), strict=True):
-                        column.append(value)
-            take = pa.array(rows, pa.int64())
-            types = (pa.int32(), pa.float64(), pa.float64(), pa.list_(pa.int32()))
-            arrays = [batch.column(i).take(take) for i in range(len(keys))] + [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, names)
+            for first, texts in text_blocks(batch.column(len(keys))):
+                own = batch.slice(first, len(texts))
+                own_keys = zip(*(own.column(i).to_pylist() for i in range(len(keys))), strict=True)
+                found, limits = lattice.samples(texts, k, [f"{seed}:{key}" for key in own_keys])
+                flat = [(row, number, *f) for row, some in enumerate(found) for number, f in enumerate(some, 1)]
+                rows, numbers, logp, _, paths = zip(*flat, strict=True)
+                logp = np.array(logp)
+                inclusion = -np.expm1(-np.exp(np.minimum(logp - np.array(limits)[list(rows)], 700)))
+                arrays = [own.column(i).take(pa.array(rows)) for i in range(len(keys))]
+                arrays += [pa.array(numbers, pa.int32()), pa.array(logp), pa.array(inclusion), lattice.listed(list(paths))]
+                yield pa.RecordBatch.from_arrays(arrays, names)
 
     rows = docs.select(*keys, F.col(text))
     return rows.mapInArrow(run, f"{key_fields}, sample int, log_probability double, inclusion double, ids array<int>")

@@ -75,3 +75,15 @@ def test_draws_follow_the_probabilities():
     likely = max(shares, key=shares.get)
     first = sum(tuple(lattice.sample("cat", 1, str(i))[0][2]) == likely for i in range(4000)) / 4000
     assert abs(first - shares[likely]) < 0.02
+
+
+def test_segmentations_do_not_depend_on_the_texts_beside_them():
+    model = tokenizer_file("piece_bpe_32k.model")
+    texts = [t or "" for t in TEXTS] + ["中文" * 2000]
+    seeds = [str(i) for i in range(len(texts))]
+    lattice = Lattice(model)
+    together, _ = lattice.samples(texts, 3, seeds)
+    together = [lattice.listed([f[2] for f in found]).to_pylist() for found in together]
+    alone = Lattice(model)
+    for i in reversed(range(len(texts))):
+        assert [ids for _, _, ids in alone.sample(texts[i], 3, seeds[i])] == together[i]
