@@ -76,19 +76,27 @@ def regions(own: np.ndarray, percent: int) -> np.ndarray:
     """The regions of a set, at least one of which it shares with every other set that is similar enough.
 
     Similar sets of sizes m and n differ in at most (m + n) * (100 - percent) / (100 + percent) members. With
-    one part of the hash space more than that, they agree in some part.
+    one part of the hash space more than that, they agree in some part. To agree in an empty part says nothing,
+    and would bring a share of all sets together. So there are some parts more, and a set names its empty parts
+    only in the rare case that the others are too few for one of them to be sure to agree.
     """
     bounds = size_classes(percent, 1 << max(10, len(own).bit_length() + 1))
     at = int(np.searchsorted(bounds, len(own), "right")) - 1
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(own + np.uint64(1)))])
     found = []
     for lower in (at - 1, at) if at else (at,):
-        parts = (bounds[lower + 1] + bounds[lower + 2] - 2) * (100 - percent) // (100 + percent) + 1
-        if parts > 1:
+        differing = (bounds[lower + 1] + bounds[lower + 2] - 2) * (100 - percent) // (100 + percent)
+        if differing:
+            empty = (differing + 1) * np.exp(-(bounds[lower + 1] - 1) / (differing + 1))
+            parts = differing + 1 + int(np.ceil(empty + 2 * np.sqrt(empty)))
             edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
             cut = np.concatenate([[0], np.searchsorted(own, edges), [len(own)]])
             names = np.arange(parts, dtype=np.uint64) + np.uint64((lower + 1) << 32)
-            found.append(mix((sums[cut[1:]] - sums[cut[:-1]]) ^ mix(names)))
+            named = mix((sums[cut[1:]] - sums[cut[:-1]]) ^ mix(names))
+            largest = bounds[lower + 1] - 1 if lower < at else min(bounds[lower + 2] - 1, 100 * len(own) // percent)
+            filled = cut[1:] > cut[:-1]
+            enough = filled.sum() > (len(own) + largest) * (100 - percent) // (100 + percent)
+            found.append(named[filled] if enough else named)
     return np.concatenate(found) if found else own[:0]
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from stratoflow.llm.line_windows import drop_repeated_windows
-from stratoflow.llm.near_duplicates import near_duplicate_groups
+from stratoflow.llm.near_duplicates import near_duplicate_groups, regions
 from stratoflow.llm.repeated_substrings import drop_repeated_substrings
 
 SCHEMA = "doc_id long, text string, owner string, label long"
@@ -86,3 +86,26 @@ def test_substrings_equal_a_scan_of_all_places(spark):
     texts += [None, "", "x" * 99, "x" * 400, "x" * 100, "ab" * 300, texts[3], texts[3]]
     rows = drop_repeated_substrings(table(spark, texts).withColumnRenamed("label", "start")).collect()
     assert {r.doc_id: (bytes(r.kept_bytes), r.n_bytes, r.n_removed, r.n_spans) for r in rows} == without_repeats(texts, 100)
+
+
+@pytest.mark.parametrize("percent", [70, 80, 90])
+def test_similar_sets_share_a_region(percent):
+    rng = np.random.default_rng(percent)
+    similar = 0
+    for size in np.exp(rng.uniform(0, 6.5, 4000)).astype(int) + 1:
+        one = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+        lost = int(rng.integers(0, size * (100 - percent) // 100 + 2))
+        new = rng.integers(0, 2**63, int(rng.integers(0, lost + 1)), dtype=np.uint64)
+        other = np.unique(np.concatenate([rng.permutation(one)[lost - len(new) :], new]))
+        common = len(np.intersect1d(one, other))
+        united = len(one) + len(other) - common
+        if common < united and 100 * common >= percent * united:
+            similar += 1
+            assert len(np.intersect1d(regions(one, percent), regions(other, percent)))
+    assert similar > 500
+
+
+def test_unlike_sets_of_one_size_share_no_region():
+    rng = np.random.default_rng(5)
+    named = [regions(np.unique(rng.integers(0, 2**64 - 1, 300, dtype=np.uint64)), 80) for _ in range(500)]
+    assert len(np.unique(np.concatenate(named))) == sum(map(len, named))
