@@ -22,7 +22,7 @@ LETTER, NUMBER, OTHER, SPACE = 0, 1, 2, 3
 #: Endings that stay with their apostrophe.
 ENDINGS = ("s", "t", "m", "d", "re", "ve", "ll")
 #: Distinct pre-tokens remembered by a Python worker before it starts afresh.
-REMEMBERED = 1_500_000
+REMEMBERED = 300_000
 
 
 def _byte_of_char() -> dict[str, int]:
