@@ -291,3 +291,9 @@ def conversation_segmentations(spark: SparkSession, tables_dir: str) -> DataFram
     """Three segmentations of every conversation turn, to train on varied pieces of the same words."""
     turns = read_table(spark, tables_dir, "conversations")
     return sample_segmentations(turns, tokenizer_file("piece_bpe_32k.model"), ["conv_id", "turn"])
+
+
+def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three segmentations of every document, to train on varied pieces of the same words."""
+    docs = read_table(spark, tables_dir, "documents")
+    return sample_segmentations(docs, tokenizer_file("piece_bpe_32k.model"), ["doc_id"])
