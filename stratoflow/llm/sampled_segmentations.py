@@ -19,6 +19,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from stratoflow.llm.arrays import Rolling, code_points, mix, ragged, text_blocks
 from stratoflow.llm.pretokens import tokenizer_file
@@ -287,6 +288,23 @@ def sample_segmentations(docs: DataFrame, model: str, keys: list[str], text: str
     return rows.mapInArrow(run, f"{key_fields}, sample int, log_probability double, inclusion double, ids array<int>")
 
 
+def decode_ids(rows: DataFrame, model: str, ids: str = "ids", text: str = "text") -> DataFrame:
+    """The rows with ``text``, which the piece ids in column ``ids`` spell; null where they are null.
+
+    A column of that name is replaced, all others stay as they are. An id that the model doesn't have is an error.
+    """
+    kept = [c for c in rows.columns if c != text]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = sentencepiece.SentencePieceProcessor(model_file=model)
+        for batch in batches:
+            texts = [pieces.decode(own.as_py()) if own.is_valid else None for own in batch.column(kept.index(ids))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*kept, text])
+
+    rows = rows.select(*kept)
+    return rows.mapInArrow(run, StructType([*rows.schema, StructField(text, StringType())]))
+
+
 def conversation_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three segmentations of every conversation turn, to train on varied pieces of the same words."""
     turns = read_table(spark, tables_dir, "conversations")

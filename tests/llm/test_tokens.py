@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from stratoflow.llm.packing import pack_documents
 from stratoflow.llm.pretokens import tokenizer_file
-from stratoflow.llm.sampled_segmentations import Lattice, sample_segmentations
+from stratoflow.llm.sampled_segmentations import Lattice, decode_ids, sample_segmentations
 from stratoflow.llm.token_counts import count_tokens
 
 TEXTS = [None, "", " ", "It's  they'll\n\n we've 12³ 'd", "a<|endoftext|> b <|endoftext|>", "naïve 中文 😀 x", "word " * 3000, "same", "same", "don''t 'quote's"]
@@ -68,6 +68,14 @@ def test_segmentations_differ_and_decode_to_the_text(docs):
         assert {pieces.decode(list(ids)) for ids in found[i]} == {text or ""}
 
 
+def test_ids_become_the_text_again(spark, docs):
+    model = tokenizer_file("piece_bpe_32k.model")
+    found = decode_ids(sample_segmentations(docs, model, ["doc_id"]), model)
+    assert {(r.doc_id, r.text) for r in found.collect()} == {(i, t or "") for i, t in enumerate(TEXTS)}
+    odd = spark.createDataFrame([(1, None, "old"), (2, [], "old")], "doc_id long, ids array<int>, text string")
+    assert {(r.doc_id, r.text) for r in decode_ids(odd, model).collect()} == {(1, None), (2, "")}
+
+
 def test_draws_follow_the_probabilities():
     lattice = Lattice(tokenizer_file("piece_bpe_32k.model"))
     shares = {tuple(ids): math.exp(logp) for logp, _, ids in lattice.sample("cat", 10**6, "all")}
