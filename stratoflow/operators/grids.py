@@ -125,32 +125,3 @@ def write_tiles(cells: DataFrame, path: str) -> None:
         .option("compression", "zstd")
         .parquet(path)
     )
-
-
-def nearest_cells(points: DataFrame, grid_points: DataFrame, bucket_deg: float = 1.0) -> DataFrame:
-    """For each point (``point_id``, ``lat``, ``lon``) the nearest grid point per model by great-circle
-    distance. Grid points are bucketed by whole degrees and each point looks in its own and the
-    neighbouring buckets (an equi join on bucket, then ``min_by``), so no all-pairs product is formed.
-    A point with no grid point within one bucket of it gets no match."""
-    gp = grid_points.withColumn("_lon180", lon_180(F.col("lon"))).withColumn(
-        "_bi", F.floor(F.col("lat") / bucket_deg).cast("long")
-    ).withColumn("_bj", F.floor(F.col("_lon180") / bucket_deg).cast("long"))
-    offsets = F.array(*[F.struct(F.lit(a).alias("di"), F.lit(b).alias("dj")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
-    pts = points.select(
-        "point_id", F.col("lat").alias("_plat"), F.col("lon").alias("_plon"), F.explode(offsets).alias("_o")
-    ).select(
-        "point_id",
-        "_plat",
-        "_plon",
-        (F.floor(F.col("_plat") / bucket_deg).cast("long") + F.col("_o.di")).alias("_bi"),
-        (F.floor(lon_180(F.col("_plon")) / bucket_deg).cast("long") + F.col("_o.dj")).alias("_bj"),
-    )
-    j = pts.join(gp, ["_bi", "_bj"])
-    rad = F.lit(3.141592653589793 / 180.0)
-    dlat = (F.col("lat") - F.col("_plat")) * rad
-    dlon = (F.col("_lon180") - lon_180(F.col("_plon"))) * rad
-    a = F.sin(dlat / 2) ** 2 + F.cos(F.col("lat") * rad) * F.cos(F.col("_plat") * rad) * F.sin(dlon / 2) ** 2
-    dist_km = F.lit(2 * 6371.0) * F.asin(F.sqrt(a))
-    j = j.withColumn("distance_km", dist_km)
-    best = j.groupBy("point_id", "model").agg(F.min_by(F.struct("row", "col", "distance_km"), F.col("distance_km")).alias("_b"))
-    return best.select("point_id", "model", "_b.row", "_b.col", "_b.distance_km")
