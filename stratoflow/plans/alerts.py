@@ -1,138 +1,25 @@
-"""Alert rules evaluated over the metric samples every 30 seconds.
-
-Each rule is a row of a small, fixed rule table: a signal, a comparison, a threshold and a hold time.
-Signals are computed once per series and grid time (rates with the range functions, gauges as the
-latest sample within five minutes), joined to the rule table, and turned into inactive, pending and
-firing states with the shared hold logic. Rules whose signals the samples do not carry (download and
-processing durations, network errors, broker statistics) are listed in ``UNEVALUATED_RULES``.
-"""
+"""The shipped alert rules over a week of metric samples."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratoflow.operators import metrics as M
-from stratoflow.plans.metrics import ALERT_STEP_S, WEEK_END, WEEK_START, samples
-
-# (rule, severity, signal, comparison, threshold, hold seconds)
-RULES = (
-    ("HighTaskFailureRate", "warning", "task_failure_share", ">", 0.1, 300),
-    ("CriticalTaskFailureRate", "critical", "task_failure_share", ">", 0.5, 120),
-    ("NoTasksExecuting", "warning", "task_rate", "==", 0.0, 900),
-    ("LowWorkerCount", "warning", "active_workers", "<", 2.0, 600),
-    ("NoActiveWorkers", "critical", "active_workers", "==", 0.0, 300),
-    ("HighQueueDepth", "warning", "queue_depth", ">", 100.0, 600),
-    ("CriticalQueueDepth", "critical", "queue_depth", ">", 500.0, 300),
-    ("HighDownloadFailureRate", "warning", "download_failure_share", ">", 0.2, 300),
-    ("LowQCPassRate", "warning", "qc_pass_rate", "<", 80.0, 900),
-    ("CriticalQCPassRate", "critical", "qc_pass_rate", "<", 50.0, 300),
-    ("HighErrorRate", "warning", "error_rate", ">", 1.0, 300),
-    ("CriticalErrorRate", "critical", "error_rate", ">", 5.0, 120),
-    ("SlowTaskExecution", "warning", "mean_task_seconds", ">", 1800.0, 900),
-    ("HighCPUUsage", "warning", "cpu_busy_pct", ">", 80.0, 600),
-    ("CriticalCPUUsage", "critical", "cpu_busy_pct", ">", 95.0, 300),
-    ("HighMemoryUsage", "warning", "memory_used_pct", ">", 80.0, 600),
-    ("CriticalMemoryUsage", "critical", "memory_used_pct", ">", 95.0, 300),
-    ("HighDiskUsage", "warning", "disk_used_pct", ">", 80.0, 600),
-    ("CriticalDiskUsage", "critical", "disk_used_pct", ">", 95.0, 300),
-    ("DiskWillFillIn24Hours", "warning", "predicted_free_disk", "<", 0.0, 300),
-    ("ExporterDown", "warning", "up", "==", 0.0, 300),
-    ("RedisDown", "critical", "up_redis", "==", 0.0, 60),
-    ("PrometheusDown", "critical", "up_prometheus", "==", 0.0, 300),
-    ("HighStorageUsage", "warning", "storage_used_bytes", ">", 100.0 * 1024**3, 600),
-)
-UNEVALUATED_RULES = (
-    "SlowDownloads",
-    "SlowProcessing",
-    "HighNetworkErrors",
-    "RedisHighMemory",
-    "RedisHighConnections",
-)
-
-
-def _grid(df: DataFrame, range_s: int) -> DataFrame:
-    return M.to_eval_times(df, WEEK_START, WEEK_END, ALERT_STEP_S, range_s)
-
+from stratoflow.operators.alert_rules import STEP_S, rule_conditions, rule_states
+from stratoflow.plans.metrics import WEEK_END, WEEK_START, samples
 
-def _gauge(s: DataFrame, metric: str, by: str | None, agg) -> DataFrame:
-    """The latest value of each series within five minutes, reduced by one label or kept per series."""
-    g = _grid(M.valid_samples(s.where(F.col("metric") == metric)), 300)
-    last = g.groupBy("metric", "labels", "t").agg(F.max_by("value", "ts").alias("value"))
-    key = M.label(by) if by else F.col("labels")
-    return last.groupBy(key.alias("series"), F.col("t").alias("ts")).agg(agg("value").alias("value"))
 
-
-def _rates(s: DataFrame, cond, range_s: int) -> DataFrame:
-    return M.range_rates(M.valid_samples(s.where(cond)), WEEK_START, WEEK_END, ALERT_STEP_S, range_s)
-
-
-def signals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every signal the rules read, as (signal, series, ts, value) on the 30-second grid."""
-    s = samples(spark, tables_dir)
-    out = []
-
-    def add(name: str, df: DataFrame) -> None:
-        out.append(df.select(F.lit(name).alias("signal"), "series", "ts", "value"))
-
-    tasks = _rates(s, F.col("metric") == "weather_task_total", 300).withColumn("status", M.label("status"))
-    share = tasks.groupBy(M.label("task_name").alias("series"), "ts").agg(
-        F.try_divide(F.coalesce(F.sum(F.when(F.col("status") == "failure", F.col("rate"))), F.lit(0.0)), F.sum("rate")).alias("value")
-    )
-    add("task_failure_share", share.where(F.col("value").isNotNull()))
-    t10 = _rates(s, F.col("metric") == "weather_task_total", 600)
-    add("task_rate", t10.groupBy(F.lit("").alias("series"), "ts").agg(F.sum("rate").alias("value")))
-    add("active_workers", _gauge(s, "weather_active_workers", None, F.sum))
-    add("queue_depth", _gauge(s, "weather_queue_depth", None, F.sum))
-    dl = _rates(s, F.col("metric") == "weather_download_total", 600).withColumn("status", M.label("status"))
-    dshare = dl.groupBy(M.label("source").alias("series"), "ts").agg(
-        F.try_divide(F.coalesce(F.sum(F.when(F.col("status") == "failure", F.col("rate"))), F.lit(0.0)), F.sum("rate")).alias("value")
-    )
-    add("download_failure_share", dshare.where(F.col("value").isNotNull()))
-    add("qc_pass_rate", _gauge(s, "weather_qc_pass_rate", "source", F.min))
-    err = _rates(s, F.col("metric") == "weather_errors_total", 300)
-    add("error_rate", err.groupBy(F.lit("").alias("series"), "ts").agg(F.sum("rate").alias("value")))
-    names = ("weather_task_duration_seconds_sum", "weather_task_duration_seconds_count")
-    dur = _rates(s, F.col("metric").isin(*names) & (M.label("status") == "success"), 600)
-    mean = dur.groupBy(M.label("task_name").alias("series"), "ts").agg(
-        F.try_divide(F.sum(F.when(F.col("metric") == names[0], F.col("rate"))), F.sum(F.when(F.col("metric") == names[1], F.col("rate")))).alias("value")
-    )
-    add("mean_task_seconds", mean.where(F.col("value").isNotNull()))
-    idle = M.instant_rates(
-        M.valid_samples(s.where((F.col("metric") == "node_cpu_seconds_total") & (M.label("mode") == "idle"))),
-        WEEK_START, WEEK_END, ALERT_STEP_S, 300,
-    )
-    add("cpu_busy_pct", idle.groupBy(M.label("instance").alias("series"), "ts").agg((F.lit(100.0) * (1 - F.avg("irate"))).alias("value")))
-    avail = _gauge(s, "node_memory_MemAvailable_bytes", "instance", F.sum).withColumnRenamed("value", "a")
-    total = _gauge(s, "node_memory_MemTotal_bytes", "instance", F.sum).withColumnRenamed("value", "b")
-    mem = avail.join(total, ["series", "ts"]).where(F.col("b") != 0)
-    add("memory_used_pct", mem.select("series", "ts", ((1 - F.try_divide(F.col("a"), F.col("b"))) * 100).alias("value")))
-    favail = _gauge(s, "node_filesystem_avail_bytes", "instance", F.sum).withColumnRenamed("value", "a")
-    fsize = _gauge(s, "node_filesystem_size_bytes", "instance", F.sum).withColumnRenamed("value", "b")
-    disk = favail.join(fsize, ["series", "ts"]).where(F.col("b") != 0)
-    add("disk_used_pct", disk.select("series", "ts", ((1 - F.try_divide(F.col("a"), F.col("b"))) * 100).alias("value")))
-    pred = M.linear_prediction(
-        M.valid_samples(s.where((F.col("metric") == "node_filesystem_avail_bytes") & (M.label("mountpoint") == "/"))),
-        WEEK_START, WEEK_END, ALERT_STEP_S, 3600, 86400.0,
-    )
-    add("predicted_free_disk", pred.select(M.label("instance").alias("series"), "ts", F.col("predicted").alias("value")))
-    add("up", _gauge(s, "up", None, F.min))
-    for job in ("redis", "prometheus"):
-        add(f"up_{job}", _gauge(s.where(M.label("job") == job), "up", None, F.min))
-    add("storage_used_bytes", _gauge(s.where(M.label("storage_type") == "local_tmp"), "weather_storage_used_bytes", None, F.sum))
-    result = out[0]
-    for df in out[1:]:
-        result = result.unionByName(df)
-    return result
+def shown(states: DataFrame) -> DataFrame:
+    """States as they are reported: rule, severity, series, ts and state."""
+    return states.select("rule", "severity", "series", F.timestamp_seconds(F.col("step") * STEP_S).alias("ts"), "state")
 
 
 def alert_states(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Inactive, pending or firing per rule, series and 30-second evaluation time."""
-    rules = spark.createDataFrame(list(RULES), "rule string, severity string, signal string, op string, threshold double, hold_s int")
-    j = signals(spark, tables_dir).join(F.broadcast(rules), "signal")
-    v, th = F.col("value"), F.col("threshold")
-    cond = F.when(F.col("op") == ">", v > th).when(F.col("op") == "<", v < th).otherwise(v == th)
-    evaluated = j.select("rule", "severity", "hold_s", "series", "ts", cond.alias("cond"))
-    out = M.hold_states(evaluated, ["rule", "series", "hold_s"], ALERT_STEP_S, "hold_s", WEEK_START)
-    sev = rules.select("rule", "severity")
-    return out.join(F.broadcast(sev), "rule").select("rule", "severity", "series", "ts", "state")
+    """Inactive, pending or firing, for each rule, series and half minute of the week.
+
+    Every rule is tested on each series by itself, so one stuck worker shows among many busy ones.
+    """
+    start, end = (int(datetime.fromisoformat(t).replace(tzinfo=timezone.utc).timestamp()) for t in (WEEK_START, WEEK_END))
+    return shown(rule_states(rule_conditions(samples(spark, tables_dir), start, end)))
