@@ -109,19 +109,3 @@ def daily_summary(cells: DataFrame) -> DataFrame:
         rain_hours.alias("_rain"),
     )
     return g.withColumn("wet_share", F.when(F.col("_rain") > 0, F.col("_wet") / F.col("_rain"))).drop("_wet", "_rain")
-
-
-def write_tiles(cells: DataFrame, path: str) -> None:
-    """Overwrite the cycles present in ``cells``: partitioned by cycle and variable, each file holding
-    rows clustered by tile. Only partitions being written are replaced (dynamic overwrite)."""
-    spark = cells.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    out = cells.withColumn("cycle", F.date_format("cycle_time", "yyyyMMddHH"))
-    (
-        out.repartitionByRange("cycle", "variable", "tile_row", "tile_col")
-        .sortWithinPartitions("tile_row", "tile_col", "forecast_hour", "level", "row", "col")
-        .write.mode("overwrite")
-        .partitionBy("cycle", "variable")
-        .option("compression", "zstd")
-        .parquet(path)
-    )

@@ -58,26 +58,3 @@ def band_stack(primary: DataFrame, bands=BANDS) -> DataFrame:
         *[F.max(F.when(F.col("band") == b, F.col("v"))).alias(f"b{b:02d}") for b in bands]
     )
     return stacked.join(scans.select("satellite", "scan_time", "bands"), ["satellite", "scan_time"])
-
-
-def write_stack(stack: DataFrame, files: DataFrame, path: str, tile: int = 500) -> None:
-    """Store stacks partitioned by satellite, date and scan, clustered in ``tile``-pixel tiles, and the
-    file each band came from beside them. Only the scans written are replaced."""
-    parts = ["satellite", "date", "scan"]
-    scan = F.date_format("scan_time", "HHmmss")
-    out = (
-        stack.withColumn("date", F.to_date("scan_time"))
-        .withColumn("scan", scan)
-        .withColumn("tile_row", F.floor(F.col("row") / tile).cast("int"))
-        .withColumn("tile_col", F.floor(F.col("col") / tile).cast("int"))
-    )
-    (
-        out.repartitionByRange("satellite", "date", "scan_time", "tile_row", "tile_col")
-        .sortWithinPartitions("scan_time", "tile_row", "tile_col", "row", "col")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(f"{path}/stack")
-    )
-    sources = files.withColumn("date", F.to_date("scan_time")).withColumn("scan", scan)
-    sources.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(f"{path}/band_files")

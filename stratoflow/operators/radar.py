@@ -119,25 +119,6 @@ def volume_extents(gridded: DataFrame) -> DataFrame:
     )
 
 
-def write_grids(gridded: DataFrame, path: str, tile: int = 250) -> None:
-    """Store gridded volumes partitioned by station, date and scan, clustered in ``tile``-cell tiles.
-    Only the volumes written are replaced."""
-    out = (
-        gridded.withColumn("date", F.to_date("scan_time"))
-        .withColumn("scan", F.date_format("scan_time", "HHmmss"))
-        .withColumn("tile_row", F.floor(F.col("row") / tile).cast("int"))
-        .withColumn("tile_col", F.floor(F.col("col") / tile).cast("int"))
-    )
-    (
-        out.repartitionByRange("station", "date", "scan_time", "tile_row", "tile_col")
-        .sortWithinPartitions("scan_time", "tile_row", "tile_col", "row", "col")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("station", "date", "scan")
-        .parquet(path)
-    )
-
-
 def latest_volume_as_of(pairs: DataFrame, volumes: DataFrame) -> DataFrame:
     """For each (request_id, site, ts) the latest volume of the site at or before ts.
 

@@ -113,14 +113,3 @@ def terrain_features(dem: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> Da
         d2y().alias("d2y"),
         dxy().alias("dxy"),
     )
-
-
-def write_terrain(features: DataFrame, path: str) -> None:
-    """One table partitioned by grid, rows clustered by position within each grid."""
-    (
-        features.repartition("grid_id")
-        .sortWithinPartitions("grid_id", "row", "col")
-        .write.mode("overwrite")
-        .partitionBy("grid_id")
-        .parquet(path)
-    )

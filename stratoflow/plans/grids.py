@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratoflow.operators import grids as G
+from stratoflow.sources.published import new_table, publish, published
 from stratoflow.tables import read_table
 
 # The subset request: a box around the prime meridian (W, E, S, N), variables and lead hours.
@@ -60,14 +61,14 @@ def _cycle_ingest(spark, tables_dir, model, bucket, pattern, variables, hours, b
     )
 
 
-def gfs_cycle_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def gfs_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells of every available GFS cycle with the configured variables, levels and hours, tiled."""
     return _cycle_ingest(
         spark, tables_dir, "gfs", "wx-archive-gfs", GFS_HOUR0, G.GFS_VARIABLES, G.GFS_HOURS, None, G.gfs_levels(), G.GFS_TILE
     )
 
 
-def hrrr_cycle_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hrrr_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells of every available HRRR cycle inside the CONUS box, tiled."""
     w, e, s, n = G.CONUS_BOX
     return _cycle_ingest(
@@ -90,12 +91,29 @@ def cycle_outcomes(spark: SparkSession, tables_dir: str, model: str) -> DataFram
     )
 
 
-def ingest_cycles(spark: SparkSession, tables_dir: str, model: str, out_path: str) -> DataFrame:
-    """Write the tiles of every available cycle of ``model`` (replacing those cycles only) and return
-    the outcome rows, one per cycle."""
-    cells = gfs_cycle_ingest(spark, tables_dir) if model == "gfs" else hrrr_cycle_ingest(spark, tables_dir)
-    G.write_tiles(cells, out_path)
-    return cycle_outcomes(spark, tables_dir, model)
+def ingest_cycles(spark: SparkSession, tables_dir: str, model: str, store: str) -> None:
+    """Store every available cycle of ``model`` and an outcome row for each cycle, available or not.
+
+    ``store`` receives the tables ``cells``, in which a cycle replaces its earlier copy, and ``outcomes``.
+    """
+    cells = {"gfs": gfs_cells, "hrrr": hrrr_cells}[model](spark, tables_dir)
+    cycle = F.date_format("cycle_time", "yyyyMMddHH")
+    publish(cells, f"{store}/cells", cycle, sort=("variable", "tile_row", "tile_col", "forecast_hour", "level"), within=("variable",))
+    publish(cycle_outcomes(spark, tables_dir, model), f"{store}/outcomes", cycle)
+
+
+def gfs_cycle_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the available GFS cycles and read their cells back."""
+    store = new_table(spark, "gfs")
+    ingest_cycles(spark, tables_dir, "gfs", store)
+    return published(spark, f"{store}/cells")
+
+
+def hrrr_cycle_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the available HRRR cycles and read their cells back."""
+    store = new_table(spark, "hrrr")
+    ingest_cycles(spark, tables_dir, "hrrr", store)
+    return published(spark, f"{store}/cells")
 
 
 # DuckDB statements of the same results, over views named like the tables.

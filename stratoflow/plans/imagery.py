@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratoflow.operators import imagery as I
+from stratoflow.sources.published import new_table, publish, published
 from stratoflow.tables import read_table
 
 
@@ -23,18 +25,23 @@ def band_stack(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.band_stack(I.primary_pixels(pixels(spark, tables_dir)))
 
 
-def goes_scan_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The scan stacks an ingestion run stores; ``ingest_scans`` writes them with their band files."""
-    return band_stack(spark, tables_dir)
+def ingest_scans(pixels: DataFrame, store: str, tile: int = 500) -> None:
+    """Store every scan's stack, in tiles of ``tile`` pixels a side, and the file that each of its bands came from.
+
+    ``store`` receives the tables ``stacks`` and ``band_files``; a scan replaces its earlier copy in both.
+    """
+    primary = I.primary_pixels(pixels)
+    scan = F.concat_ws("-", "satellite", F.date_format("scan_time", "yyyyMMdd-HHmmss"))
+    tiles = {name: F.floor(F.col(side) / tile).cast("int") for name, side in (("tile_row", "row"), ("tile_col", "col"))}
+    publish(I.band_stack(primary).withColumns(tiles), f"{store}/stacks", scan, sort=("tile_row", "tile_col", "row", "col"))
+    publish(I.band_files(primary), f"{store}/band_files", scan)
 
 
-def ingest_scans(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
-    """Store every scan's stack in 500-pixel tiles and record each band's source file. Returns the
-    band-file record."""
-    primary = I.primary_pixels(pixels(spark, tables_dir))
-    files = I.band_files(primary)
-    I.write_stack(I.band_stack(primary), files, out_path, tile=500)
-    return files
+def goes_scan_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the satellite scans and read their stacks back."""
+    store = new_table(spark, "goes")
+    ingest_scans(pixels(spark, tables_dir), store)
+    return published(spark, f"{store}/stacks").drop("tile_row", "tile_col")
 
 
 # DuckDB statements of the same results, over views named like the tables.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stratoflow.functions.bands import grade
 from stratoflow.functions.cycles import gfs_current_cycle, hrrr_current_cycle, next_gfs_due, next_hrrr_due
 from stratoflow.operators import runs as R
+from stratoflow.sources.published import new_table, publish, published
 from stratoflow.tables import read_table
 
 # Evaluation time for staleness and overview reports.
@@ -57,20 +58,22 @@ def recent_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.recent_runs(run_rows(spark, tables_dir), 1000).select("seq", "source", "ts", "success", "latency_seconds", "error")
 
 
-def ingest_run_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One result per source and cycle, failed and unknown sources included."""
     ev = events(spark, tables_dir)
     return R.run_results(ev, R.runs(ev))
 
 
-def write_run_results(results: DataFrame, path: str) -> None:
-    """Store the results of all sources as one table."""
-    results.write.mode("overwrite").parquet(path)
+def ingest_run_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the results of all sources as one table, month by month, and read it back."""
+    table = new_table(spark, "run-results")
+    publish(run_results(spark, tables_dir), table, F.date_format("cycle_time", "yyyyMM"), sort=("source", "cycle_time"))
+    return published(spark, table)
 
 
 def latest_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source: newest cycle, its status and file count, and the total over sources."""
-    return R.latest_by_source(ingest_run_results(spark, tables_dir))
+    return R.latest_by_source(run_results(spark, tables_dir))
 
 
 def stage_timings(spark: SparkSession, tables_dir: str) -> DataFrame:

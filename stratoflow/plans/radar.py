@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stratoflow.operators import radar as RD
 from stratoflow.operators.requests import radar_boxes, sites_in_boxes
+from stratoflow.sources.published import new_table, publish, published
 from stratoflow.tables import read_table
 
 
@@ -24,35 +25,26 @@ def radar_gridding(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RD.grid_volumes(gates(spark, tables_dir))
 
 
+def ingest_volumes(gates: DataFrame, store: str, tile: int = 250) -> None:
+    """Grid every volume and store it in tiles of ``tile`` cells a side, with an outcome row for each volume.
+
+    ``store`` receives the tables ``grids`` and ``outcomes``; a volume replaces its earlier copy in both. An outcome tells
+    the extent that the volume's cells cover; a volume without any has failed.
+    """
+    volume = F.concat_ws("-", "station", F.date_format("scan_time", "yyyyMMdd-HHmmss"))
+    tiles = {name: F.floor(F.col(side) / tile).cast("int") for name, side in (("tile_row", "row"), ("tile_col", "col"))}
+    publish(RD.grid_volumes(gates).withColumns(tiles), f"{store}/grids", volume, sort=("tile_row", "tile_col", "row", "col"))
+    extents = RD.volume_extents(published(gates.sparkSession, f"{store}/grids"))
+    outcomes = gates.select("station", "scan_time").distinct().join(extents, ["station", "scan_time"], "left")
+    outcomes = outcomes.withColumns({"source": F.lit("nexrad"), "success": F.col("cells").isNotNull(), "cells": F.coalesce("cells", F.lit(0))})
+    publish(outcomes, f"{store}/outcomes", volume)
+
+
 def nexrad_volume_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The gridded volumes an ingestion run stores; ``ingest_volumes`` writes them."""
-    return radar_gridding(spark, tables_dir)
-
-
-def ingest_volumes(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
-    """Grid every volume, store the grids in 250-cell tiles partitioned by station and date, and return
-    one outcome row per volume with its site and extent (volumes with no gridded cell fail)."""
-    gridded = radar_gridding(spark, tables_dir)
-    RD.write_grids(gridded, out_path, tile=250)
-    written = spark.read.parquet(out_path).join(
-        gates(spark, tables_dir).select("station", "scan_time").distinct().withColumn("date", F.to_date("scan_time")),
-        ["station", "date", "scan_time"],
-        "left_semi",
-    )
-    extents = RD.volume_extents(written)
-    vols = gates(spark, tables_dir).select("station", "scan_time").distinct()
-    out = vols.join(extents, ["station", "scan_time"], "left")
-    return out.select(
-        F.lit("nexrad").alias("source"),
-        "station",
-        "scan_time",
-        F.col("cells").isNotNull().alias("success"),
-        F.coalesce("cells", F.lit(0)).alias("cells"),
-        "min_x_m",
-        "max_x_m",
-        "min_y_m",
-        "max_y_m",
-    )
+    """Store the radar volumes' grids and read them back."""
+    store = new_table(spark, "nexrad")
+    ingest_volumes(gates(spark, tables_dir), store)
+    return published(spark, f"{store}/grids").drop("tile_row", "tile_col")
 
 
 def radar_region_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

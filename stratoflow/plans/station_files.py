@@ -5,61 +5,101 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratoflow.operators.qc import MINIMUMS, STEP_LIMITS, pass_rates, qc_scan, station_series
+from stratoflow.operators.qc import MINIMUMS, SERIES_BUCKET, STEP_LIMITS, qc_scan, station_series, step_change, step_flag
 from stratoflow.plans.observations import QC_CHECKS, QC_VARIABLES
-from stratoflow.session import checkpoint_root
 from stratoflow.sources import station_csv as S
-from stratoflow.tables import read_table, stored_table
+from stratoflow.sources.published import new_table, publish, published, upsert
+from stratoflow.tables import read_table
 
 
 def report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "report_lines")
 
 
-def station_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Station CSV lines read strictly into typed observations."""
-    return S.read_strict(report_lines(spark, tables_dir))
+def ingest_station_files(lines: DataFrame, store: str) -> None:
+    """Read station files strictly, store their reports by day, and check the quality of the days touched.
 
+    Running the job on some files and then on others leaves the same tables in ``store`` as one run over all of them, and
+    repeating it changes nothing:
+
+    - ``observations``: one row per kept line. A file that comes again replaces its lines on the days it touches.
+    - ``quarantine``: file, line number and reason of each dropped line.
+    - ``day_flags``: flags of every report, checked against the one before it on the same day.
+    - ``station_days``: per station and day the number of reports and of flags, and the first and last report.
+
+    ``station_flags`` and ``station_pass_rates`` read the last two and add the checks over midnight, for which the first
+    and last reports suffice, however long ago the day before was stored.
+    """
+    spark = lines.sparkSession
+    observed = S.read_strict(lines)
+    day = F.date_format("ts", "yyyyMMdd")
+    upsert(observed, f"{store}/observations", day, ["source_file"], sort=("station", "ts"))
+
+    dropped, known = S.quarantine(lines), published(spark, f"{store}/quarantine")
+    publish(dropped if known is None else dropped.join(known, ["file_path", "line_no"], "left_anti"), f"{store}/quarantine")
+
+    touched = observed.select(day.alias("day")).distinct()
+    rows = published(spark, f"{store}/observations").withColumn("day", day).join(touched, "day", "left_semi")
+    series = station_series(rows.select("station", "ts", *QC_VARIABLES, "source_file")).select("station", "ts", SERIES_BUCKET, *QC_VARIABLES)
+    flags = qc_scan(series, STEP_LIMITS, (), MINIMUMS, keys=("station", SERIES_BUCKET))
+    flags = flags.select("station", "ts", SERIES_BUCKET, *QC_VARIABLES, *QC_CHECKS.values())
+    publish(flags, f"{store}/day_flags", day, sort=("station", "ts"))
+
+    stored = published(spark, f"{store}/day_flags").withColumn("day", day).join(touched, "day", "left_semi")
+    report = F.struct("ts", *QC_VARIABLES)
+    counts = [F.count_if(F.col(flag)).alias(flag) for flag in QC_CHECKS.values()]
+    days = stored.groupBy("station", SERIES_BUCKET).agg(F.count("*").alias("total"), *counts, F.min_by(report, "ts").alias("first"), F.max_by(report, "ts").alias("last"))
+    publish(days, f"{store}/station_days", F.date_format(SERIES_BUCKET, "yyyyMMdd"), sort=("station",))
+
+
+def _midnight_flags(days: DataFrame) -> DataFrame:
+    """Station days with the step checks of their first report against the last one of the station's day before."""
+    before = F.lag("last").over(Window.partitionBy("station").orderBy(SERIES_BUCKET))
+    days = days.withColumn("before", before)
+    return days.withColumns({f"midnight_{v}": step_flag(step_change(F.col("first")[v], F.col("before")[v]), limit) for v, limit in STEP_LIMITS.items()})
+
+
+def station_flags(spark: SparkSession, store: str) -> DataFrame:
+    """Station, time and flags of every stored report."""
+    midnight = _midnight_flags(published(spark, f"{store}/station_days")).select("station", F.col("first.ts").alias("ts"), *(f"midnight_{v}" for v in STEP_LIMITS))
+    rows = published(spark, f"{store}/day_flags").join(midnight, ["station", "ts"], "left")
+    steps = {f"{v}_step": F.col(f"{v}_step") | F.coalesce(f"midnight_{v}", F.lit(False)) for v in STEP_LIMITS}
+    return rows.withColumns(steps).select("station", "ts", *QC_CHECKS.values())
+
+
+def station_pass_rates(spark: SparkSession, store: str) -> DataFrame:
+    """Points checked and flagged and the pass percentage, per station and check, over all that is stored."""
+    days = _midnight_flags(published(spark, f"{store}/station_days"))
+    flagged = {flag: F.sum(F.col(flag) + (F.col(f"midnight_{flag.removesuffix('_step')}").cast("int") if flag.endswith("_step") else 0)) for flag in QC_CHECKS.values()}
+    totals = days.groupBy("station").agg(F.sum("total").alias("total"), *(count.alias(flag) for flag, count in flagged.items()))
+    checks = F.inline(F.array(*(F.struct(F.lit(name).alias("check_type"), F.col(flag).alias("flagged")) for name, flag in QC_CHECKS.items())))
+    rates = totals.select("station", "total", checks)
+    share = (F.col("total") - F.col("flagged")) * 100.0 / F.col("total")
+    return rates.select("station", "check_type", "total", "flagged", share.alias("pass_rate"), (F.col("flagged") == 0).alias("passed"))
 
-def station_batch_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Many station CSV files read leniently into one table; later files win per station and time."""
-    return S.read_lenient(report_lines(spark, tables_dir))
+
+def station_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the reports in station CSV files, read strictly and checked, and read them back."""
+    store = new_table(spark, "station-files")
+    ingest_station_files(report_lines(spark, tables_dir), store)
+    return published(spark, f"{store}/observations")
 
 
-def ingest_station_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
-    """The strict ingestion job: merge observations into the stored ones of the dates touched, quarantine
-    dropped lines, run the QC on the written rows and record pass rates per station and check. Returns the
-    pass-rate table. Of rows with the same station and time the one from the last file counts, the
-    quarantine holds each file's lines once, and running the job again changes nothing.
+def ingest_file_batch(lines: DataFrame, store: str) -> None:
+    """Read many station files leniently into one table grouped by station, and list the files that can't be read.
 
-    ``out_dir`` receives ``observations/``, ``quarantine/``, ``qc_flags/`` and ``qc_pass_rate/``.
+    ``store`` receives ``observations`` and ``unreadable``, which the batch replaces as a whole for the stations it holds.
     """
-    checkpoint_root(spark)
-    obs = S.read_strict(lines).withColumn("date", F.to_date("ts"))
-    stored = stored_table(spark, f"{out_dir}/observations")
-    if stored is not None:
-        others = stored.join(obs.select("date").distinct(), "date", "left_semi").join(lines.select(F.col("file_path").alias("source_file")).distinct(), "source_file", "left_anti")
-        obs = obs.unionByName(others)
-        last = F.max("source_file").over(Window.partitionBy("station", "ts"))
-        obs = obs.withColumn("_last", last).where("source_file = _last").drop("_last")
-    written = obs.checkpoint()
-    _replace(written.repartitionByRange("date", "station", "ts"), "date", f"{out_dir}/observations")
-
-    dropped, known = S.quarantine(lines), stored_table(spark, f"{out_dir}/quarantine")
-    if known is not None:
-        dropped = dropped.join(known, ["file_path", "line_no"], "left_anti")
-    dropped.checkpoint().write.mode("append").parquet(f"{out_dir}/quarantine")
-    series = station_series(written.select("station", "ts", *QC_VARIABLES, "source_file").withColumn("received", F.lit(None).cast("timestamp")))
-    flags = qc_scan(series.select("station", "ts", "obs_day", *QC_VARIABLES), STEP_LIMITS, list(QC_VARIABLES), MINIMUMS).checkpoint()
-    _replace(flags.withColumn("date", F.to_date("ts")), "date", f"{out_dir}/qc_flags")
-    rates = pass_rates(flags, QC_CHECKS)
-    _replace(rates, "station", f"{out_dir}/qc_pass_rate")
-    return rates
-
-
-def _replace(rows: DataFrame, partition: str, path: str) -> None:
-    """Write the rows over the partitions they belong to and leave all others."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+    unreadable = S.unreadable_files(lines)
+    publish(unreadable, f"{store}/unreadable", F.lit("files"))
+    publish(S.read_lenient(lines.join(unreadable, "file_path", "left_anti")), f"{store}/observations", F.col("station"), sort=("ts",))
+
+
+def station_batch_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the reports of many station CSV files in one table and read it back; later files win per station and time."""
+    store = new_table(spark, "station-batch")
+    ingest_file_batch(report_lines(spark, tables_dir), store)
+    return published(spark, f"{store}/observations")
 
 
 # DuckDB statements of the same results, over views named like the tables.

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratoflow.operators import terrain as T
+from stratoflow.sources.published import new_table, publish, published
 from stratoflow.tables import read_table
 
 CELL_SIZE_M = 30.0
@@ -33,8 +35,10 @@ def terrain_curvature(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def terrain_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Slope, aspect and curvature beside the elevation, for every cell."""
-    return T.terrain_features(dem(spark, tables_dir), CELL_SIZE_M)
+    """Store slope, aspect and curvature beside the elevation, grid by grid, and read them back."""
+    table = new_table(spark, "terrain")
+    publish(T.terrain_features(dem(spark, tables_dir), CELL_SIZE_M), table, F.col("grid_id"), sort=("row", "col"))
+    return published(spark, table)
 
 
 # DuckDB statements of the same results, over views named like the tables.

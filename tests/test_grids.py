@@ -1,6 +1,7 @@
 import pytest
 
 from stratoflow.plans import grids as gr
+from stratoflow.sources.published import published
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -19,11 +20,12 @@ def test_matches_sql(spark, request, which, job, sql):
     assert_same(job(spark, tables), duck(tables), sql)
 
 
-def test_cycle_ingest_writes_and_reports(spark, sf01, tmp_path):
-    out = str(tmp_path / "gfs")
-    outcomes = gr.ingest_cycles(spark, sf01, "gfs", out).collect()
-    first = spark.read.parquet(out).count()
-    assert first == gr.gfs_cycle_ingest(spark, sf01).count()
-    assert {r.success for r in outcomes} <= {True, False} and len(outcomes) > 0
-    gr.ingest_cycles(spark, sf01, "gfs", out)
-    assert spark.read.parquet(out).count() == first
+def test_stored_cycles_replace_their_earlier_copy_and_are_reported(spark, sf01, tmp_path):
+    store = str(tmp_path / "gfs")
+    for _ in range(2):
+        gr.ingest_cycles(spark, sf01, "gfs", store)
+    cells, outcomes = (published(spark, f"{store}/{table}") for table in ("cells", "outcomes"))
+    wanted = gr.gfs_cells(spark, sf01)
+    assert cells.count() == wanted.count() and cells.exceptAll(wanted).isEmpty()
+    assert {r.cycle_time for r in outcomes.where("success").collect()} == {r.cycle_time for r in wanted.select("cycle_time").distinct().collect()}
+    assert outcomes.count() == outcomes.select("cycle_time").distinct().count()

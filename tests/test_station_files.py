@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratoflow.plans import station_files as sf
+from stratoflow.sources.published import published
 from stratoflow.sources import station_csv as S
 from tests.compare import assert_same, duck
 
@@ -58,8 +59,9 @@ def test_reads_files_from_storage(spark, tmp_path):
     assert S.read_strict(lines).count() == 3
 
 
-def test_ingest_job_writes_and_scores(spark, sf01, tmp_path):
-    out = str(tmp_path / "store")
-    rates = sf.ingest_station_files(spark, sf.report_lines(spark, sf01), out)
-    assert rates.count() == 4 * spark.read.parquet(f"{out}/observations").select("station").distinct().count()
-    assert spark.read.parquet(f"{out}/quarantine").where(F.col("reason").isNull()).count() == 0
+def test_files_that_cannot_be_read_are_listed_and_skipped(spark, tmp_path):
+    good = [("a/KAAA_1_2.csv", 1, "station,valid,tmpf"), ("a/KAAA_1_2.csv", 2, "AAA,2024-05-01 10:00,50")]
+    bad = [("a/KBBB_1_2.csv", 1, "<html>made up for the test</html>"), ("a/KCCC_1_2.csv", 2, "AAA,2024-05-01 10:00,50")]
+    sf.ingest_file_batch(spark.createDataFrame(good + bad, "file_path string, line_no int, line string"), str(tmp_path / "store"))
+    assert [r.station for r in published(spark, str(tmp_path / "store/observations")).collect()] == ["KAAA"]
+    assert {tuple(r) for r in published(spark, str(tmp_path / "store/unreadable")).collect()} == {("a/KBBB_1_2.csv", "no_time_column"), ("a/KCCC_1_2.csv", "no_header")}

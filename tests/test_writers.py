@@ -1,23 +1,17 @@
 """Stores that take several batches: what an earlier one wrote stays, and a faulty store is never replaced."""
 
 import glob
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from stratoflow.operators.radar import write_grids
+from stratoflow.operators.qc import pass_rates, qc_scan, station_series
 from stratoflow.plans import observations, station_files
+from stratoflow.sources.published import published
 from stratoflow.streaming import jobs
 
 
-def test_two_volumes_of_a_day_are_both_kept(spark, tmp_path):
-    rows = [("KTLX", f"2024-05-01 00:0{m}:00", 1, 1, 5.0) for m in (0, 5)]
-    grids = spark.createDataFrame(rows, "station string, scan_time string, row int, col int, value double").withColumn("scan_time", F.to_timestamp("scan_time"))
-    for minute in (0, 5, 5):
-        write_grids(grids.where(F.minute("scan_time") == minute), str(tmp_path / "grids"))
-    assert spark.read.parquet(str(tmp_path / "grids")).count() == 2
-
-
 def test_upserts_merge_and_a_damaged_table_is_left_alone(spark, sf001, tmp_path):
     reports, path = observations.observations(spark, sf001), str(tmp_path / "obs")
     for half in (0, 1, 1):
@@ -30,16 +24,38 @@ def test_upserts_merge_and_a_damaged_table_is_left_alone(spark, sf001, tmp_path)
         observations.upsert_observations(spark, reports, path)
 
 
-def test_station_files_in_two_runs_equal_one(spark, sf001, tmp_path):
+def whole(df):
+    return Counter(map(repr, df.select(*sorted(df.columns)).collect()))
+
+
+@pytest.mark.parametrize("by", ["file", "day"])
+def test_station_files_in_two_runs_equal_one(spark, sf001, tmp_path, by):
     lines = station_files.report_lines(spark, sf001)
-    half = F.abs(F.hash("file_path")) % 2
+    split = {"file": F.abs(F.hash("file_path")) % 2, "day": (F.regexp_extract("file_path", r"(\d{8})_\d{8}", 1).cast("int") % 2)}[by]
     for part in (0, 1, 1):
-        station_files.ingest_station_files(spark, lines.where(half == part), str(tmp_path / "two"))
-    station_files.ingest_station_files(spark, lines, str(tmp_path / "one"))
-    for table in ("quarantine", "qc_pass_rate"):
-        assert spark.read.parquet(str(tmp_path / "two" / table)).count() == spark.read.parquet(str(tmp_path / "one" / table)).count()
-    keys = [spark.read.parquet(str(tmp_path / run / "observations")).select("station", "ts").distinct() for run in ("one", "two")]
-    assert keys[0].count() == keys[1].count() == keys[0].intersect(keys[1]).count()
+        station_files.ingest_station_files(lines.where(split == part), str(tmp_path / "two"))
+    station_files.ingest_station_files(lines, str(tmp_path / "one"))
+    stores = [str(tmp_path / name) for name in ("one", "two")]
+    for table in ("observations", "quarantine"):
+        one, two = (whole(published(spark, f"{store}/{table}")) for store in stores)
+        assert one == two and one
+    for read in (station_files.station_flags, station_files.station_pass_rates):
+        one, two = (whole(read(spark, store)) for store in stores)
+        assert one == two and one
+    rates = station_files.station_pass_rates(spark, stores[1])
+    flags = qc_scan(station_series(published(spark, f"{stores[0]}/observations")).select("station", "ts", "obs_day", *observations.QC_VARIABLES))
+    assert whole(rates) == whole(pass_rates(flags, observations.QC_CHECKS))
+
+
+def test_jumps_over_midnight_are_flagged_however_the_days_arrive(spark, tmp_path):
+    header = "station,valid,tmpf,dwpf,sknt,drct,p01i,mslp,vsby"
+    days = {"20240501": "2024-05-01 23:50", "20240503": "2024-05-03 00:10", "20240502": "2024-05-02 12:00"}
+    temperature = {"20240501": 50, "20240502": 70, "20240503": 71}
+    for day, valid in days.items():
+        rows = [(f"asos/KAAA_{day}_{day}.csv", 1, header), (f"asos/KAAA_{day}_{day}.csv", 2, f"AAA,{valid},{temperature[day]},M,1,1,0,1000,9")]
+        station_files.ingest_station_files(spark.createDataFrame(rows, "file_path string, line_no int, line string"), str(tmp_path / "store"))
+    found = station_files.station_flags(spark, str(tmp_path / "store")).orderBy("ts").collect()
+    assert [r.temperature_step for r in found] == [False, True, False]
 
 
 def test_stream_reads_a_table_folder_and_late_headers(spark, sf001, tmp_path, monkeypatch):
