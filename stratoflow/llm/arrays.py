@@ -6,18 +6,27 @@ its longest single text), never the partition.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 CODE_POINTS = 0x110000
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 5)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, where the C library can; otherwise idle workers would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def byte_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, offsets, UTF-8 bytes) of runs of whole texts; a null text has no bytes."""
     raw = column.cast(pa.large_binary())
@@ -32,6 +41,7 @@ def byte_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[in
         end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
         yield first, end, offsets[first : end + 1] - offsets[first], data[offsets[first] : offsets[end]]
         first = end
+    release_memory()
 
 
 def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, list[str]]]:

@@ -196,12 +196,34 @@ def _pairs(facing: DataFrame) -> DataFrame:
     return facing.select(F.least("name", "pivot").alias("name"), F.greatest("name", "pivot").alias("pivot")).distinct()
 
 
+def _turns(members: DataFrame, labels: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """The labels after turns of new pivots in the regions that hold more than one label.
+
+    In each turn a region's members are measured against one of them, drawn anew, if their labels differ. A member with
+    many links finds one of them in a few turns, at the cost of one pair a turn, while comparing all with all would find
+    every one. It ends when a turn settles less than a tenth of what was open.
+    """
+    unsettled, turn = _open(members, labels), 0
+    before = unsettled.count()
+    while before:
+        turn += 1
+        drawn = unsettled.groupBy("region").agg(F.min(F.struct(F.xxhash64("name", F.lit(turn)), "name", "label")).alias("drawn"))
+        facing = unsettled.join(drawn, "region").where("label != drawn.label").select("name", F.col("drawn.name").alias("pivot"))
+        labels = _joined(labels, checkpointed(_measured(_pairs(facing), shingles)), percent)
+        unsettled = _open(unsettled.select("region", "name"), labels)
+        after = unsettled.count()
+        if after > 0.9 * before:
+            break
+        before = after
+    return labels
+
+
 def _labels(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(name, label) with one label for all sets that links connect.
 
     Every region's smallest name is its pivot. First each set is measured against one pivot only, the nearest,
     which is the one that it shares most regions with; that connects most of what belongs together. Regions
-    whose members are then all connected are done. In the others every member is measured against the pivot.
+    whose members are then all connected are done. In the others every member is measured against the pivot, and then against others in turn.
     Where that leaves members apart, they are compared with each other, but only if their distances from the
     pivot differ by no more than the radius, as the triangle inequality demands of a link, and if their
     parities differ in no more parts than similar sets have different members.
@@ -218,6 +240,8 @@ def _labels(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     measured = checkpointed(_measured(_pairs(left.where("name != pivot")), shingles))
     labels = _joined(labels, measured, percent)
 
+    labels = _turns(left.select("region", "name"), labels, shingles, percent)
+
     distance = (1 - F.col("common") / F.col("united")).alias("distance")
     known = measured.select("name", "pivot", distance).unionByName(measured.select(F.col("pivot").alias("name"), F.col("name").alias("pivot"), distance))
     left = _open(left.join(known, ["name", "pivot"]).select("region", "name", "distance"), labels)
