@@ -7,15 +7,18 @@ joining two unbounded tables without a key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratoflow.functions.values import normalize_station
 
 # Lead hours each model's cycle publishes.
 LEAD_HOURS = {"gfs": (0, 384), "hrrr": (0, 18)}
+# Hours between a model's cycles.
+CYCLE_HOURS = {"gfs": 6, "hrrr": 1}
 ARCHIVE_BUCKETS = {"gfs": "wx-archive-gfs", "hrrr": "wx-archive-hrrr"}
 GOES_BUCKETS = {"wx-archive-goes16": "goes16", "wx-archive-goes18": "goes18"}
+GOES_BANDS = 16
 CONUS_RADIANCE_PRODUCT = "ABI-L1b-RadC/"
 STORE_BUCKET = "wx-store"
 RADAR_BUCKET = "wx-archive-nexrad"
@@ -198,3 +201,62 @@ def station_catalog(stations: DataFrame) -> DataFrame:
         F.col("_p")["lon"].alias("lon"),
     )
 
+
+def scheduled_cycles(spark: SparkSession, start: str, end: str) -> DataFrame:
+    """Every ``(model, cycle_time)`` that the models run between two UTC times, both included."""
+    hours = spark.createDataFrame(list(CYCLE_HOURS.items()), "model string, every int")
+    times = F.sequence(F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp"), F.make_interval(hours=F.col("every")))
+    return hours.select("model", F.explode(times).alias("cycle_time"))
+
+
+def backfill_plan(cycles: DataFrame, run_rows: DataFrame, listing: DataFrame) -> DataFrame:
+    """The cycles that no run has ingested, with their attempts, last error and what the archive lists of them.
+
+    A cycle can be recovered when its lead hour 0 is listed. Runs are reduced to one row per cycle before they meet the plan.
+    """
+    tried = run_rows.where(F.col("source").isin(list(LEAD_HOURS))).groupBy("source", "cycle_time").agg(
+        F.count("*").alias("attempts"), F.max_by("error", F.struct("ts", "seq")).alias("last_error"), F.bool_or("success").alias("ingested")
+    )
+    files = cycle_availability(cycle_files(cycles), listing).withColumnRenamed("model", "source")
+    expected = F.create_map(*(F.lit(x) for model, (first, last) in LEAD_HOURS.items() for x in (model, last - first + 1)))
+    return files.join(tried, ["source", "cycle_time"], "left").where("ingested is not true").select(
+        "source",
+        "cycle_time",
+        F.coalesce("attempts", F.lit(0).cast("long")).alias("attempts"),
+        "last_error",
+        F.col("available").alias("recoverable"),
+        (expected[F.col("source")] - F.col("missing")).alias("files_listed"),
+    )
+
+
+def scan_fetch_plan(stations: DataFrame, listing: DataFrame, start: str, end: str) -> DataFrame:
+    """Radar and satellite downloads between two UTC times: a row per site and day, and per satellite, hour and band.
+
+    ``prefix`` is the archive folder to look in and ``file`` the newest complete file that the listing has there, or null.
+    """
+    sites = stations.where("network = 'NEXRAD'").select(normalize_station("station").alias("target")).distinct()
+    start, end = (F.lit(t).cast("timestamp") for t in (start, end))
+    period = F.col("period")
+    radar = sites.withColumn("period", F.explode(F.sequence(F.date_trunc("day", start), end, F.expr("interval 1 day")))).select(
+        F.lit("nexrad").alias("source"),
+        "target",
+        F.lit(None).cast("int").alias("band"),
+        "period",
+        F.concat_ws("/", F.lit(RADAR_BUCKET), F.date_format(period, "yyyy/MM/dd"), "target").alias("prefix"),
+    )
+    satellites = listing.sparkSession.createDataFrame(list(GOES_BUCKETS.items()), "bucket string, target string")
+    scans = satellites.withColumn("period", F.explode(F.sequence(F.date_trunc("hour", start), end, F.expr("interval 1 hour")))).select(
+        F.lit("goes").alias("source"),
+        "target",
+        F.explode(F.sequence(F.lit(1), F.lit(GOES_BANDS))).alias("band"),
+        "period",
+        F.concat("bucket", F.lit("/" + CONUS_RADIANCE_PRODUCT), F.date_format(period, "yyyy/DDD/HH")).alias("prefix"),
+    )
+    # Radar files count as band 0, so that one join by prefix and band serves both.
+    name, band = last_segment(F.col("path")), F.regexp_extract("path", r"-M6C(\d{2})[^/]*$", 1)
+    complete = (F.col("bucket") == RADAR_BUCKET) & (name.endswith("_V06") | name.endswith("_V03"))
+    kind = F.when(complete, 0).when(F.col("bucket").isin(list(GOES_BUCKETS)) & (band != ""), band.cast("int"))
+    found = listing.select(F.regexp_replace(F.concat_ws("/", "bucket", "path"), "/[^/]*$", "").alias("prefix"), kind.alias("kind"), "path")
+    newest = found.where("kind is not null").groupBy("prefix", "kind").agg(F.max("path").alias("file"))
+    plan = radar.unionByName(scans).withColumn("kind", F.coalesce("band", F.lit(0)))
+    return plan.join(newest, ["prefix", "kind"], "left").select("source", "target", "band", "period", "prefix", "file")

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratoflow.operators.series import series_scan
+
 EARTH_RADIUS_M = 6371000.0
 EFFECTIVE_RADIUS_M = 4.0 / 3.0 * EARTH_RADIUS_M
 
@@ -108,6 +110,31 @@ def scan_summary(gates: DataFrame) -> DataFrame:
     )
 
 
+def site_positions(stations: DataFrame) -> DataFrame:
+    """Radar sites (``site``, ``lat``, ``lon``) that the catalog places at one position. Rows without a position or at 0, 0 are ignored."""
+    placed = stations.where("network = 'NEXRAD' and not isnan(lat) and not isnan(lon) and not (lat = 0 and lon = 0)")
+    sites = placed.groupBy(F.upper(F.trim("station")).alias("site")).agg(*(f(c).alias(f"{name}_{c}") for c in ("lat", "lon") for name, f in (("min", F.min), ("max", F.max))))
+    return sites.where("min_lat = max_lat and min_lon = max_lon").selectExpr("site", "min_lat as lat", "min_lon as lon")
+
+
+def composite_map(gates: DataFrame, stations: DataFrame, cells_per_degree: int = 20) -> DataFrame:
+    """The greatest reflectivity of all sites and sweeps per hour and latitude-longitude cell, and how many sites see the cell.
+
+    A cell's number is its south or west edge in degrees times ``cells_per_degree``. Gates are reduced to one row per site, hour
+    and cell before the sites meet, so a site with very many volumes is spread over its cells.
+    """
+    echoes = gates.where("reflectivity is not null and not isnan(reflectivity)").withColumn("site", F.upper(F.trim("station")))
+    away = EFFECTIVE_RADIUS_M * F.asin(F.col("range_m") * F.cos(F.radians("elevation_deg")) / (EFFECTIVE_RADIUS_M + F.col("z"))) / EARTH_RADIUS_M
+    seen = gate_positions(echoes).join(site_positions(stations), "site").withColumns({"away": away, "bearing": F.radians("azimuth_deg"), "north": F.radians("lat")})
+    sine = F.sin("north") * F.cos("away") + F.cos("north") * F.sin("away") * F.cos("bearing")
+    seen = seen.withColumn("sine", F.greatest(F.least(sine, F.lit(1.0)), F.lit(-1.0)))
+    east = F.atan2(F.sin("bearing") * F.sin("away") * F.cos("north"), F.cos("away") - F.sin("north") * F.col("sine"))
+    lon = F.pmod(F.col("lon") + F.degrees(east) + 180.0, F.lit(360.0)) - 180.0
+    cells = {name: F.floor(cells_per_degree * at).cast("int").alias(name) for name, at in (("lat_cell", F.degrees(F.asin("sine"))), ("lon_cell", lon))}
+    per_site = seen.groupBy(F.date_trunc("hour", "scan_time").alias("hour"), *cells.values(), "site").agg(F.max("reflectivity").alias("reflectivity"))
+    return per_site.groupBy("hour", *cells).agg(F.max("reflectivity").alias("reflectivity"), F.count("*").alias("sites"))
+
+
 def volume_extents(gridded: DataFrame) -> DataFrame:
     """Per gridded volume: cells with data and the extent they cover (site and extent record)."""
     return gridded.groupBy("station", "scan_time").agg(
@@ -122,9 +149,9 @@ def volume_extents(gridded: DataFrame) -> DataFrame:
 def latest_volume_as_of(pairs: DataFrame, volumes: DataFrame) -> DataFrame:
     """For each (request_id, site, ts) the latest volume of the site at or before ts.
 
-    An as-of join by union and window: volumes and requests of a site are ordered by time, and each
-    request takes the last volume seen before it. Volumes are per-scan summaries, not gates, so the
-    window runs over a small table.
+    An as-of join by union and scan: volumes and requests of a site are ordered by time, and each
+    request takes the last volume seen before it. Days are scanned apart and the last volume is carried
+    from one to the next, so a site that most requests ask for is spread over tasks.
     """
     v = volumes.select(
         F.col("station").alias("site"),
@@ -140,6 +167,6 @@ def latest_volume_as_of(pairs: DataFrame, volumes: DataFrame) -> DataFrame:
         "request_id",
         F.lit(None).cast("struct<scan_time:timestamp,min_reflectivity:double,max_reflectivity:double>").alias("vol"),
     )
-    w = Window.partitionBy("site").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    both = v.unionByName(r).withColumn("last", F.last("vol", True).over(w))
-    return both.where(F.col("kind") == 1).select("request_id", "site", "last")
+    both = v.unionByName(r).where("t is not null").withColumn("day", F.to_date("t"))
+    both = series_scan(both, ["site"], ["t", "kind", "request_id"], "day", last_nonnull={"last": F.col("vol")})
+    return both.where(F.col("kind") == 1).select("request_id", "site", F.col("last.v").alias("last"))

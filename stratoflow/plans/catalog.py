@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratoflow.operators import catalog as C
+from stratoflow.operators.runs import runs
 from stratoflow.tables import read_table
 
 # Station report download period, inclusive.
 ARCHIVE_START = "2024-03-01"
 ARCHIVE_END = "2024-03-07"
 KEEP_CYCLES = 3
+# The year that backfills and scan downloads are planned for, in UTC.
+PLAN_START = "2024-01-01 00:00:00"
+PLAN_END = "2024-12-31 23:59:00"
 
 
 def listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,6 +70,17 @@ def station_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.station_catalog(read_table(spark, tables_dir, "stations"))
 
 
+def backfill_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which forecast cycles of the year were never ingested, why, and can the archive still supply them?"""
+    cycles = C.scheduled_cycles(spark, PLAN_START, PLAN_END)
+    return C.backfill_plan(cycles, runs(read_table(spark, tables_dir, "ingest_events")), listing(spark, tables_dir))
+
+
+def scan_fetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where does each radar day and satellite hour of the year lie in the archives, and what is its newest file?"""
+    return C.scan_fetch_plan(read_table(spark, tables_dir, "stations"), listing(spark, tables_dir), PLAN_START, PLAN_END)
+
+
 # DuckDB statements of the same results, over views named like the tables.
 FORECAST_MANIFEST_SQL = """
 WITH c AS (SELECT DISTINCT model, cycle_time FROM grid_cells),
@@ -176,3 +191,52 @@ SELECT id, count(*)::BIGINT AS listings, list_sort(list(DISTINCT network)) AS ne
   arg_max(lat, (NOT (lat = 0 AND lon = 0), name, lat, lon)) FILTER (WHERE lat IS NOT NULL) AS lat,
   arg_max(lon, (NOT (lat = 0 AND lon = 0), name, lat, lon)) FILTER (WHERE lat IS NOT NULL) AS lon
 FROM s GROUP BY id"""
+
+BACKFILL_PLAN_SQL = """
+WITH c AS (
+  SELECT 'gfs' AS source, unnest(generate_series(TIMESTAMPTZ '2024-01-01 00:00:00+00', TIMESTAMPTZ '2024-12-31 23:00:00+00', INTERVAL 6 HOUR)) AS cycle_time
+  UNION ALL
+  SELECT 'hrrr', unnest(generate_series(TIMESTAMPTZ '2024-01-01 00:00:00+00', TIMESTAMPTZ '2024-12-31 23:00:00+00', INTERVAL 1 HOUR))
+), r AS (SELECT DISTINCT ON (seq) * FROM ingest_events WHERE stage = 'run'),
+t AS (
+  SELECT source, cycle_time, count(*) AS attempts, arg_max({'error': error}, (ts, seq)).error AS last_error, bool_or(success) AS ingested
+  FROM r GROUP BY ALL
+), open_cycles AS (
+  SELECT c.*, coalesce(attempts, 0)::BIGINT AS attempts, last_error
+  FROM c LEFT JOIN t USING (source, cycle_time) WHERE NOT coalesce(ingested, false)
+), listed AS (
+  SELECT DISTINCT source, cycle_time, hour FROM (
+    SELECT 'gfs' AS source, strptime(regexp_extract(path, '^gfs\\.(\\d{8})/', 1) || regexp_extract(path, '/gfs\\.t(\\d\\d)z[^/]*$', 1) || '+00', '%Y%m%d%H%z') AS cycle_time,
+           regexp_extract(path, '\\.f(\\d{3})$', 1)::INTEGER AS hour
+    FROM object_listing WHERE bucket = 'wx-archive-gfs' AND regexp_matches(path, '^gfs\\.\\d{8}/(.*/)?gfs\\.t\\d\\dz\\.pgrb2\\.0p25\\.f\\d{3}$')
+    UNION ALL
+    SELECT 'hrrr', strptime(regexp_extract(path, '^hrrr\\.(\\d{8})/', 1) || regexp_extract(path, '/hrrr\\.t(\\d\\d)z[^/]*$', 1) || '+00', '%Y%m%d%H%z'),
+           regexp_extract(path, 'wrfsfcf(\\d\\d)\\.grib2$', 1)::INTEGER
+    FROM object_listing WHERE bucket = 'wx-archive-hrrr' AND regexp_matches(path, '^hrrr\\.\\d{8}/(.*/)?hrrr\\.t\\d\\dz\\.wrfsfcf\\d\\d\\.grib2$')
+  ) WHERE hour <= CASE source WHEN 'gfs' THEN 384 ELSE 18 END
+)
+SELECT o.source, o.cycle_time, any_value(attempts) AS attempts, any_value(last_error) AS last_error,
+       coalesce(bool_or(hour = 0), false) AS recoverable, count(hour)::BIGINT AS files_listed
+FROM open_cycles o LEFT JOIN listed l ON l.source = o.source AND l.cycle_time = o.cycle_time GROUP BY o.source, o.cycle_time"""
+
+SCAN_FETCH_PLAN_SQL = """
+WITH sites AS (
+  SELECT DISTINCT CASE WHEN upper(trim(station)) LIKE 'K%' OR upper(trim(station)) LIKE 'P%' THEN upper(trim(station))
+                       ELSE 'K' || upper(trim(station)) END AS target
+  FROM stations WHERE network = 'NEXRAD'
+), days AS (
+  SELECT target, unnest(generate_series(TIMESTAMPTZ '2024-01-01 00:00:00+00', TIMESTAMPTZ '2024-12-31 00:00:00+00', INTERVAL 1 DAY)) AS period FROM sites
+), hours AS (
+  SELECT unnest(generate_series(TIMESTAMPTZ '2024-01-01 00:00:00+00', TIMESTAMPTZ '2024-12-31 23:00:00+00', INTERVAL 1 HOUR)) AS period
+), plan AS (
+  SELECT 'nexrad' AS source, target, NULL::INTEGER AS band, period, 'wx-archive-nexrad/' || strftime(period, '%Y/%m/%d') || '/' || target AS prefix FROM days
+  UNION ALL
+  SELECT 'goes', satellite, band::INTEGER, period, 'wx-archive-' || satellite || '/ABI-L1b-RadC/' || strftime(period, '%Y/%j/%H')
+  FROM hours, (VALUES ('goes16'), ('goes18')) AS s(satellite), range(1, 17) AS b(band)
+), files AS (
+  SELECT regexp_replace(bucket || '/' || path, '/[^/]*$', '') AS prefix, string_split(path, '/')[-1] AS name, path FROM object_listing
+)
+SELECT source, target, band, period, p.prefix, max(path) AS file
+FROM plan p LEFT JOIN files f ON f.prefix = p.prefix AND
+  CASE source WHEN 'nexrad' THEN suffix(name, '_V06') OR suffix(name, '_V03') ELSE contains(name, '-M6C' || lpad(band::VARCHAR, 2, '0')) END
+GROUP BY ALL"""

@@ -9,7 +9,7 @@ from stratoflow.functions.units import kelvin_to_fahrenheit, mps_to_mph
 from stratoflow.functions.values import is_infinite, nan_to_null, normalize_station
 from stratoflow.operators.nearest import field_grids, nearest_places
 from stratoflow.operators.requests import validate_locations
-from stratoflow.plans.observations import STATION_SERIES_SQL, station_obs_upsert
+from stratoflow.plans.observations import STATION_SERIES_SQL, latest_reports
 from stratoflow.tables import read_table
 
 FORECAST_HOURS = 24
@@ -97,7 +97,7 @@ def forecast_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each report is compared, at the full hour nearest to it, with every forecast for that hour at its nearest cell.
     """
-    observed = station_obs_upsert(spark, tables_dir).where(nan_to_null("temperature").isNotNull() & ~is_infinite(F.col("temperature")))
+    observed = latest_reports(spark, tables_dir).where(nan_to_null("temperature").isNotNull() & ~is_infinite(F.col("temperature")))
     hour = F.timestamp_seconds(F.floor((F.unix_micros("ts") + 1_800_000_000) / 3_600_000_000) * 3600).alias("valid")
     observed = observed.select(F.col("station").alias("point"), hour, "temperature")
     points = station_positions(read_table(spark, tables_dir, "stations")).withColumnRenamed("station", "point")

@@ -14,6 +14,7 @@ from stratoflow.functions.units import hpa_to_inhg
 from stratoflow.functions.values import nan_to_null, normalize_station
 from stratoflow.operators.qc import MEASURES, MINIMUMS, STEP_LIMITS, pass_rates, qc_scan, station_series
 from stratoflow.operators.series import latest_per_key
+from stratoflow.sources.published import new_table, publish, published
 from stratoflow.tables import read_table, stored_table
 
 QC_VARIABLES = ("temperature", "pressure", "wind_speed", "precipitation")
@@ -58,11 +59,6 @@ def qc_min_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _qc_flags(spark: SparkSession, tables_dir: str, fill=()) -> DataFrame:
-    s = series(spark, tables_dir).select("station", "ts", "obs_day", *QC_VARIABLES)
-    return qc_scan(s, step_limits=STEP_LIMITS, fill=list(fill), minimums=MINIMUMS)
-
-
 QC_CHECKS = {
     "step_temperature": "temperature_step",
     "step_pressure": "pressure_step",
@@ -73,13 +69,15 @@ QC_CHECKS = {
 
 def qc_pass_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and check: points checked, flagged, pass percentage and whether it passed."""
-    return pass_rates(_qc_flags(spark, tables_dir), QC_CHECKS)
+    s = series(spark, tables_dir).select("station", "ts", "obs_day", *QC_VARIABLES)
+    return pass_rates(qc_scan(s, step_limits=STEP_LIMITS, minimums=MINIMUMS), QC_CHECKS)
 
 
-def station_qc_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+def checked_reports(observed: DataFrame) -> DataFrame:
     """All configured checks and the gap fill on every station series; values are the repaired ones,
     flags are computed on the values as received."""
-    out = _qc_flags(spark, tables_dir, fill=QC_VARIABLES)
+    rows = station_series(observed).select("station", "ts", "obs_day", *QC_VARIABLES)
+    out = qc_scan(rows, step_limits=STEP_LIMITS, fill=QC_VARIABLES, minimums=MINIMUMS)
     return out.select(
         "station",
         "ts",
@@ -94,6 +92,24 @@ def station_qc_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def store_checked_reports(observed: DataFrame, store: str) -> None:
+    """Check and repair whole station series and store the outcome, month by month.
+
+    ``store`` receives ``reports``, with flags and repaired values, and ``pass_rates`` per station and check over all that is
+    stored. A later run replaces the months that it covers in the first and all of the second.
+    """
+    publish(checked_reports(observed), f"{store}/reports", F.date_format("ts", "yyyyMM"), sort=("station", "ts"))
+    rates = pass_rates(published(observed.sparkSession, f"{store}/reports"), QC_CHECKS)
+    publish(rates, f"{store}/pass_rates", F.lit("all"))
+
+
+def station_qc_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the checked and repaired reports of all stations with their pass rates, and read the reports back."""
+    store = new_table(spark, "checked-reports")
+    store_checked_reports(observations(spark, tables_dir), store)
+    return published(spark, f"{store}/reports")
+
+
 def station_qc_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station: rows, missing, gap-filled and step-flagged temperatures, and the pass rate."""
     s = series(spark, tables_dir).select("station", "ts", "obs_day", "temperature")
@@ -196,9 +212,8 @@ def merge_latest(existing: DataFrame | None, updates: DataFrame) -> DataFrame:
     return latest_per_key(both, ["station", "ts"], order)
 
 
-def station_obs_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The keyed observation table after merging every arriving report; rows without a time are left
-    to ``quarantined_reports``."""
+def latest_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest report of each station and time; rows without a time are left to ``quarantined_reports``."""
     clean = clean_reports(observations(spark, tables_dir))
     return merge_latest(None, clean.where(F.col("ts").isNotNull()))
 
@@ -228,6 +243,24 @@ def upsert_observations(spark: SparkSession, updates: DataFrame, table_path: str
     return merged
 
 
+def store_reports(reports: DataFrame, store: str) -> None:
+    """Merge arriving reports into ``observations`` in ``store`` and add those without a time to ``quarantine``.
+
+    Late reports replace earlier ones of the same station and time. Storing the same reports again changes neither table.
+    """
+    spark = reports.sparkSession
+    upsert_observations(spark, reports, f"{store}/observations")
+    unkeyed, known = quarantined_reports(reports).distinct(), published(spark, f"{store}/quarantine")
+    publish(unkeyed if known is None else unkeyed.subtract(known), f"{store}/quarantine")
+
+
+def station_obs_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every arriving report into a keyed observation table and read it back."""
+    store, reports = new_table(spark, "observations"), observations(spark, tables_dir)
+    store_reports(reports, store)
+    return spark.read.schema(clean_reports(reports).schema).parquet(f"{store}/observations")
+
+
 # DuckDB statement of the station series every query above starts from.
 STATION_SERIES_SQL = """
 WITH norm AS (

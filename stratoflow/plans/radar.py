@@ -47,15 +47,14 @@ def nexrad_volume_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return published(spark, f"{store}/grids").drop("tile_row", "tile_col")
 
 
-def radar_region_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per radar-box request, the reflectivity range of the latest scans of the sites in the box."""
-    boxes = radar_boxes(read_table(spark, tables_dir, "forecast_requests"))
-    st = read_table(spark, tables_dir, "stations")
-    sites = st.where((F.col("network") == "NEXRAD") & F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+def answer_boxes(requests: DataFrame, gates: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per valid radar-box request, how many sites lie in the box and the reflectivity range of their latest scans."""
+    boxes = radar_boxes(requests)
+    sites = stations.where((F.col("network") == "NEXRAD") & F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         F.upper(F.trim("station")).alias("site"), "lat", "lon"
     )
     pairs = sites_in_boxes(boxes, sites)
-    g = gates(spark, tables_dir).withColumn("station", F.upper(F.trim("station")))
+    g = gates.withColumn("station", F.upper(F.trim("station")))
     latest = RD.latest_volume_as_of(pairs, RD.scan_summary(g))
     per = latest.groupBy("request_id").agg(
         F.count_distinct("site").alias("sites"),
@@ -66,6 +65,17 @@ def radar_region_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("request_id", F.coalesce("sites", F.lit(0)).alias("sites"), "min_reflectivity", "max_reflectivity")
 
 
+def radar_region_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What do the latest scans show in each requested box?"""
+    requests, stations = (read_table(spark, tables_dir, name) for name in ("forecast_requests", "stations"))
+    return answer_boxes(requests, gates(spark, tables_dir), stations)
+
+
+def radar_mosaic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What did all radar sites together see over the country, hour by hour?"""
+    return RD.composite_map(gates(spark, tables_dir), read_table(spark, tables_dir, "stations"))
+
+
 # DuckDB statements of the same results, over views named like the tables.
 RADAR_SCAN_SUMMARY_SQL = """
 SELECT station, scan_time, count(*)::BIGINT AS gates, count(reflectivity)::BIGINT AS echoes,
@@ -133,3 +143,25 @@ WITH b AS (
 )
 SELECT ok.request_id, coalesce(per.sites, 0)::BIGINT AS sites, per.min_reflectivity, per.max_reflectivity
 FROM ok LEFT JOIN per USING (request_id)"""
+
+RADAR_MOSAIC_SQL = f"""
+WITH sites AS (
+  SELECT upper(trim(station)) AS site, any_value(lat) AS lat, any_value(lon) AS lon FROM stations
+  WHERE network = 'NEXRAD' AND lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon) AND NOT (lat = 0 AND lon = 0)
+  GROUP BY 1 HAVING count(DISTINCT (lat, lon)) = 1
+), p AS (
+  SELECT *, sqrt(range_m * range_m + {_R} * {_R} + 2.0 * range_m * {_R} * sin(radians(elevation_deg))) - {_R} AS z FROM radar_gates
+  WHERE reflectivity IS NOT NULL AND reflectivity::VARCHAR NOT IN ('nan', '-nan')
+), g AS (
+  SELECT s.site, scan_time, reflectivity, radians(lat) AS a, lon, radians(azimuth_deg) AS b,
+         {_R} * asin(range_m * cos(radians(elevation_deg)) / ({_R} + z)) / 6371000.0 AS d
+  FROM p JOIN sites s ON s.site = upper(trim(p.station))
+), q AS (
+  SELECT *, asin(sin(a) * cos(d) + cos(a) * sin(d) * cos(b)) AS lat2 FROM g
+), e AS (
+  SELECT *, lon + degrees(atan2(sin(b) * sin(d) * cos(a), cos(d) - sin(a) * sin(lat2))) AS lon2 FROM q
+)
+SELECT date_trunc('hour', scan_time) AS hour, floor(20 * degrees(lat2))::INTEGER AS lat_cell,
+       floor(20 * (lon2 - 360 * floor((lon2 + 180) / 360)))::INTEGER AS lon_cell,
+       max(reflectivity) AS reflectivity, count(DISTINCT site)::BIGINT AS sites
+FROM e GROUP BY ALL"""

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratoflow.operators.requests import validate_locations
+from stratoflow.plans.forecasts import answer_points
+from stratoflow.plans.radar import answer_boxes
 from stratoflow.tables import read_table
 
 
@@ -14,6 +17,34 @@ def location_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return v.select("request_id", "reason", "lat_value", "lon_value", "bbox_reason")
 
 
+def serve_requests(requests: DataFrame, cells: DataFrame, gates: DataFrame, stations: DataFrame) -> DataFrame:
+    """An answer to every request, whatever it asks for: one row each.
+
+    ``status`` is ``rejected`` with the ``reason``, ``no_data`` where nothing stored covers the place and time, or ``ok``. A point
+    request has a ``forecast``: an array by hour, whose first item stands for current conditions. A radar box has a
+    ``radar`` struct with its sites and the reflectivity range of their latest scans. A request of another kind is rejected.
+    """
+    kind = F.col("kind")
+    refused = F.when(kind == "forecast", F.col("reason")).when(kind == "radar", F.col("bbox_reason")).otherwise("unknown_kind")
+    asked = validate_locations(requests).select("request_id", "ts", "kind", "location", refused.alias("reason"))
+    hours = answer_points(requests, cells)
+    told = [c for c in hours.columns if c not in ("request_id", "location", "lat", "lon")]
+    forecasts = hours.groupBy("request_id").agg(
+        F.sort_array(F.collect_list(F.struct(*told))).alias("forecast"), F.bool_or(F.col("temperature_f").isNotNull()).alias("forecast_known")
+    )
+    regions = answer_boxes(requests, gates, stations)
+    regions = regions.select("request_id", F.struct(*(c for c in regions.columns if c != "request_id")).alias("radar"))
+    known = F.coalesce("forecast_known", F.col("radar.max_reflectivity").isNotNull(), F.lit(False))
+    status = F.when(F.col("reason").isNotNull(), "rejected").when(known, "ok").otherwise("no_data")
+    answered = asked.join(forecasts, "request_id", "left").join(regions, "request_id", "left")
+    return answered.select("request_id", "ts", "kind", "location", status.alias("status"), "reason", "forecast", "radar")
+
+
+def forecast_request_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What would the weather service answer to each point and radar-box request?"""
+    return serve_requests(*(read_table(spark, tables_dir, name) for name in ("served_requests", "served_cells", "radar_gates", "stations")))
+
+
 # DuckDB statement of the same result, over views named like the tables.
 _DEC = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'"
 

@@ -14,6 +14,8 @@ CASES = [
     (cat.filename_fields, cat.FILENAME_FIELDS_SQL),
     (cat.retention_plan, cat.RETENTION_PLAN_SQL),
     (cat.station_catalog, cat.STATION_CATALOG_SQL),
+    (cat.backfill_plan, cat.BACKFILL_PLAN_SQL),
+    (cat.scan_fetch_plan, cat.SCAN_FETCH_PLAN_SQL),
 ]
 
 

@@ -12,6 +12,7 @@ CASES = [
     (rd.radar_scan_summary, rd.RADAR_SCAN_SUMMARY_SQL, 9),
     (rd.radar_gridding, rd.RADAR_GRIDDING_SQL, 7),
     (rd.radar_region_summary, rd.RADAR_REGION_SUMMARY_SQL, 9),
+    (rd.radar_mosaic, rd.RADAR_MOSAIC_SQL, 9),
     (rq.location_validate, rq.LOCATION_VALIDATE_SQL, 9),
 ]
 

@@ -28,6 +28,25 @@ def whole(df):
     return Counter(map(repr, df.select(*sorted(df.columns)).collect()))
 
 
+def test_reports_stored_in_two_batches_equal_one(spark, sf001, tmp_path):
+    reports, stores = observations.observations(spark, sf001), [str(tmp_path / name) for name in ("one", "two")]
+    observations.store_reports(reports, stores[0])
+    for half in (1, 0, 0):
+        observations.store_reports(reports.where(F.abs(F.hash("source_file", "received")) % 2 == half), stores[1])
+    for read in (lambda s: spark.read.parquet(f"{s}/observations"), lambda s: published(spark, f"{s}/quarantine")):
+        one, two = (whole(read(store)) for store in stores)
+        assert one == two and one
+    assert published(spark, f"{stores[0]}/quarantine").where("ts is not null").isEmpty()
+
+
+def test_checked_reports_are_stored_with_their_pass_rates(spark, sf001, tmp_path):
+    reports, store = observations.observations(spark, sf001), str(tmp_path / "checked")
+    for _ in range(2):
+        observations.store_checked_reports(reports, store)
+    assert whole(published(spark, f"{store}/reports")) == whole(observations.checked_reports(reports))
+    assert whole(published(spark, f"{store}/pass_rates")) == whole(observations.qc_pass_rate(spark, sf001))
+
+
 @pytest.mark.parametrize("by", ["file", "day"])
 def test_station_files_in_two_runs_equal_one(spark, sf001, tmp_path, by):
     lines = station_files.report_lines(spark, sf001)
