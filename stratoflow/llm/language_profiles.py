@@ -17,6 +17,8 @@ from stratoflow.tables import read_table
 DIMENSIONS = 512
 UNDETERMINED = "und"
 BLOCK = 1 << 19
+#: Cells in a task's table of trigram counts, texts times trigrams, and trigram vectors made at once.
+CELLS, VECTORS = 1 << 21, 1 << 13
 
 
 class Letters:
@@ -46,23 +48,30 @@ class Letters:
         return self.number_of[char]
 
     def profiles(self, texts: list[str]) -> np.ndarray:
-        """A row of length one per text, or of zeros where it has no letter."""
+        """A row of length one per text, or of zeros where it has no letter. Texts with many different trigrams are counted in smaller lots."""
         letters = self.numbers[code_points("  ".join(["", *texts, ""]))]
         ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 2)
         a, b, c = letters[:-2], letters[1:-1], letters[2:]
         at = np.flatnonzero((b > 0) | ((a > 0) & (c > 0)))
         text = np.searchsorted(ends, at, "right")
         codes, grams = pd.factorize((a[at] << 42) | (b[at] << 21) | c[at])
-        counts = np.bincount(text * len(grams) + codes, minlength=len(texts) * len(grams))
+        if len(texts) > 1 and len(texts) * len(grams) > CELLS:
+            half = len(texts) // 2
+            return np.concatenate([self.profiles(texts[:half]), self.profiles(texts[half:])])
+        counts = np.bincount(text * len(grams) + codes, minlength=len(texts) * len(grams)).reshape(len(texts), len(grams))
         own, last = np.stack(self.vectors), (1 << 21) - 1
-        bound = np.roll(own, 2, 1)[grams >> 42] * np.roll(own, 1, 1)[(grams >> 21) & last] * own[grams & last]
-        bundled = counts.reshape(len(texts), -1).astype(np.float32) @ bound.astype(np.float32)
+        twice, once = np.roll(own, 2, 1), np.roll(own, 1, 1)
+        bundled = np.zeros((len(texts), DIMENSIONS), np.float32)
+        for first in range(0, len(grams), VECTORS):
+            some = grams[first : first + VECTORS]
+            bound = twice[some >> 42] * once[(some >> 21) & last] * own[some & last]
+            bundled += counts[:, first : first + VECTORS].astype(np.float32) @ bound.astype(np.float32)
         length = np.linalg.norm(bundled, axis=1, keepdims=True)
         return np.divide(bundled, length, out=np.zeros_like(bundled), where=length > 0)
 
 
 def language_prototypes(docs: DataFrame, lang: str = "lang", text: str = "text") -> tuple[list[str], np.ndarray]:
-    """The languages of the labelled rows and the mean profile of each, of length one after taking off what all share.
+    """The languages of the labelled rows and the mean profile of each, scaled to length one.
 
     Every row with a language counts. Tasks add up profiles by language, so one short vector per task and
     language is shuffled, and only one per language comes to the driver.

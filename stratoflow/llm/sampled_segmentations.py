@@ -289,7 +289,7 @@ def sample_segmentations(docs: DataFrame, model: str, keys: list[str], text: str
 
 
 def decode_ids(rows: DataFrame, model: str, ids: str = "ids", text: str = "text") -> DataFrame:
-    """The rows with ``text``, which the piece ids in column ``ids`` spell; null where they are null.
+    """The rows with ``text``, which the piece ids in column ``ids`` spell; null where they or any of them are null.
 
     A column of that name is replaced, all others stay as they are. An id that the model doesn't have is an error.
     """
@@ -298,7 +298,8 @@ def decode_ids(rows: DataFrame, model: str, ids: str = "ids", text: str = "text"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = sentencepiece.SentencePieceProcessor(model_file=model)
         for batch in batches:
-            texts = [pieces.decode(own.as_py()) if own.is_valid else None for own in batch.column(kept.index(ids))]
+            lists = batch.column(kept.index(ids)).to_pylist()
+            texts = [None if own is None or None in own else pieces.decode(own) for own in lists]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*kept, text])
 
     rows = rows.select(*kept)

@@ -182,7 +182,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_archives(read_table(spark, tables_dir, "pages"), folder)
     found = read_archives(spark, folder).withColumn("own_bytes", F.octet_length("payload").cast("long")).drop("payload")
     found = checkpointed(found)
-    sizes = found.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("own_bytes").alias("referred_bytes"))
-    return found.join(sizes, "refers_to", "left").select(
+    # A page that the table repeats has several responses, of which the revisited ones are equal.
+    responses = found.where("record_type = 'response'").groupBy("payload_digest", F.col("page_id").alias("refers_to"))
+    sizes = responses.agg(F.max("own_bytes").alias("referred_bytes"))
+    return found.join(sizes, ["payload_digest", "refers_to"], "left").select(
         "page_id", F.coalesce("own_bytes", "referred_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
     )

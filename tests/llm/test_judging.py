@@ -3,12 +3,14 @@
 import base64
 import hashlib
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stratoflow.llm import vector_search, web_archives
-from stratoflow.llm.language_profiles import identify_language, language_prototypes
+from stratoflow.llm import language_profiles, vector_search, web_archives
+from stratoflow.llm.language_profiles import Letters, identify_language, language_prototypes
 from stratoflow.llm.quality_outliers import judge_quality
 from stratoflow.llm.scratch import new_folder
 
@@ -23,6 +25,39 @@ def test_languages_of_unseen_texts(spark, sf01):
     assert {r.lang_pred for r in identify_language(odd, *language_prototypes(docs.limit(0))).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("cells", [1, 1 << 21])
+def test_profiles_are_sums_over_trigrams(monkeypatch, cells):
+    monkeypatch.setattr(language_profiles, "CELLS", cells)
+    monkeypatch.setattr(language_profiles, "VECTORS", 3)
+    texts = ["Abc ab", "", "a-b  c", "été là", "12", "x" * 40]
+    for text, found in zip(texts, Letters().profiles(texts), strict=True):
+        points = [ord(c.lower()) if c.isalpha() else 0 for c in f"  {text}  "]
+        wanted = np.zeros(language_profiles.DIMENSIONS)
+        for a, b, c in zip(points, points[1:], points[2:]):
+            if b or (a and c):
+                turned = [np.roll(Letters._vector(p), by).astype(int) for p, by in ((a, 2), (b, 1), (c, 0))]
+                wanted += turned[0] * turned[1] * turned[2]
+        length = np.linalg.norm(wanted)
+        assert np.allclose(found, wanted / length if length else 0, atol=1e-6)
+
+
+def test_short_texts_of_many_letters_take_little_memory():
+    rng = random.Random(3)
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(17)) for _ in range(10_000)]
+    tracemalloc.start()
+    Letters().profiles(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
+
+
+def test_a_repeated_page_is_revisited_once(spark, tmp_path):
+    rows = [(1, "u", "same"), (2, "u", "same"), (2, "u", "same"), (2, "u", "other")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = sorted((r.page_id, r.record_type, r.payload_bytes) for r in web_archives.archived_pages(spark, str(tmp_path)).collect())
+    assert found == [(1, "revisit", 4), (2, "response", 4), (2, "response", 4), (2, "response", 5)]
+
+
 def test_quality_counts_and_outliers(spark):
     """Made-up prose, with texts full of symbols among it."""
     rng = random.Random(2)

@@ -72,8 +72,8 @@ def test_ids_become_the_text_again(spark, docs):
     model = tokenizer_file("piece_bpe_32k.model")
     found = decode_ids(sample_segmentations(docs, model, ["doc_id"]), model)
     assert {(r.doc_id, r.text) for r in found.collect()} == {(i, t or "") for i, t in enumerate(TEXTS)}
-    odd = spark.createDataFrame([(1, None, "old"), (2, [], "old")], "doc_id long, ids array<int>, text string")
-    assert {(r.doc_id, r.text) for r in decode_ids(odd, model).collect()} == {(1, None), (2, "")}
+    odd = spark.createDataFrame([(1, None, "old"), (2, [], "old"), (3, [5, None], "old")], "doc_id long, ids array<int>, text string")
+    assert {(r.doc_id, r.text) for r in decode_ids(odd, model).collect()} == {(1, None), (2, ""), (3, None)}
 
 
 def test_draws_follow_the_probabilities():
