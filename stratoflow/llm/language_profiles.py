@@ -18,7 +18,7 @@ DIMENSIONS = 512
 UNDETERMINED = "und"
 BLOCK = 1 << 19
 #: Cells in a task's table of trigram counts, texts times trigrams, and trigram vectors made at once.
-CELLS, VECTORS = 1 << 21, 1 << 13
+CELLS, VECTORS = 1 << 21, 1 << 12
 
 
 class Letters:
@@ -60,11 +60,10 @@ class Letters:
             return np.concatenate([self.profiles(texts[:half]), self.profiles(texts[half:])])
         counts = np.bincount(text * len(grams) + codes, minlength=len(texts) * len(grams)).reshape(len(texts), len(grams))
         own, last = np.stack(self.vectors), (1 << 21) - 1
-        twice, once = np.roll(own, 2, 1), np.roll(own, 1, 1)
         bundled = np.zeros((len(texts), DIMENSIONS), np.float32)
         for first in range(0, len(grams), VECTORS):
             some = grams[first : first + VECTORS]
-            bound = twice[some >> 42] * once[(some >> 21) & last] * own[some & last]
+            bound = np.roll(own[some >> 42], 2, 1) * np.roll(own[(some >> 21) & last], 1, 1) * own[some & last]
             bundled += counts[:, first : first + VECTORS].astype(np.float32) @ bound.astype(np.float32)
         length = np.linalg.norm(bundled, axis=1, keepdims=True)
         return np.divide(bundled, length, out=np.zeros_like(bundled), where=length > 0)
