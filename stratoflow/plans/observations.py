@@ -258,7 +258,7 @@ def station_obs_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every arriving report into a keyed observation table and read it back."""
     store, reports = new_table(spark, "observations"), observations(spark, tables_dir)
     store_reports(reports, store)
-    return spark.read.schema(clean_reports(reports).schema).parquet(f"{store}/observations")
+    return spark.read.schema(clean_reports(reports).schema).parquet(f"{store}/observations").select(*UPSERT_COLUMNS)
 
 
 # DuckDB statement of the station series every query above starts from.
