@@ -29,3 +29,15 @@ def test_stored_cycles_replace_their_earlier_copy_and_are_reported(spark, sf01,
     assert cells.count() == wanted.count() and cells.exceptAll(wanted).isEmpty()
     assert {r.cycle_time for r in outcomes.where("success").collect()} == {r.cycle_time for r in wanted.select("cycle_time").distinct().collect()}
     assert outcomes.count() == outcomes.select("cycle_time").distinct().count()
+
+
+def test_several_hrrr_cycles_are_stored_and_read_back(spark, tmp_path):
+    cells = spark.range(8).selectExpr(
+        "'hrrr' AS model", "timestamp '2024-03-01 00:00:00' + make_interval(0, 0, 0, 0, id % 2) AS cycle_time", "1 AS forecast_hour", "cycle_time AS valid_time",
+        "if(id < 4, 'TMP', 'DPT') AS variable", "'surface' AS level", "CAST(id AS int) AS row", "0 AS col", "40d AS lat", "-100d AS lon", "CAST(id AS double) AS value",
+    )
+    cells.write.parquet(f"{tmp_path}/grid_cells.parquet")
+    listed = [("wx-archive-hrrr", f"hrrr.20240301/conus/hrrr.t{hour}z.wrfsfcf00.grib2") for hour in ("00", "01")]
+    spark.createDataFrame(listed, "bucket string, path string").write.parquet(f"{tmp_path}/object_listing.parquet")
+    stored = gr.hrrr_cycle_ingest(spark, str(tmp_path)).select("cycle_time", "variable", "row")
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, cells.select("cycle_time", "variable", "row").collect()))
