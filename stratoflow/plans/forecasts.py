@@ -10,25 +10,34 @@ from stratoflow.functions.values import is_infinite, nan_to_null, normalize_stat
 from stratoflow.operators.nearest import field_grids, nearest_places
 from stratoflow.operators.requests import validate_locations
 from stratoflow.plans.observations import STATION_SERIES_SQL, latest_reports
+from stratoflow.session import checkpoint_root
 from stratoflow.tables import read_table
 
 FORECAST_HOURS = 24
 TEMPERATURE, WIND_EAST, WIND_NORTH, RAIN = ("TMP", "2 m above ground"), ("UGRD", "10 m above ground"), ("VGRD", "10 m above ground"), ("APCP", "surface")
 FIELD = ["model", "cycle_time", "forecast_hour", "variable", "level"]
+PLACE = ["grid", "row", "col"]
 
 
 def _is(variable: tuple[str, str]) -> Column:
     return (F.col("variable") == variable[0]) & (F.col("level") == variable[1])
 
 
-def values_near(cells: DataFrame, points: DataFrame) -> DataFrame:
-    """Every field's value at its cell nearest to each of the points: point, model, cycle_time, forecast_hour,
-    ``valid`` (time), variable, level, value and distance_km. Missing values are left out, copies count once."""
+def values_near(cells: DataFrame, points: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Where to look up forecasts for each of the points, and what is stored there.
+
+    The first table has each point's nearest cell in every grid: point, PLACE and distance_km. The second has one row for
+    each of these cells and each hour forecast there: PLACE, ``valid`` (time) and ``values``, an array with the model,
+    cycle_time, forecast_hour, variable, level and value of all fields. Missing values are left out, copies count once.
+    Joined by place and hour they give what is asked for, while all fields at all points could be any number of rows.
+    """
     fields, places = field_grids(cells, FIELD)
-    chosen = nearest_places(points, places)
+    checkpoint_root(cells.sparkSession)
+    chosen = nearest_places(points, places).checkpoint()
     valid = F.timestamp_seconds(F.unix_seconds("cycle_time") + F.col("forecast_hour") * 3600).alias("valid")
     held = cells.select(*FIELD, valid, "row", "col", nan_to_null("value").alias("value")).where("value is not null")
-    return held.join(fields, FIELD).join(chosen, ["grid", "row", "col"]).select("point", *FIELD, "valid", "value", "distance_km").distinct()
+    held = held.join(fields, FIELD).join(chosen.select(*PLACE).distinct(), PLACE, "left_semi")
+    return chosen, held.groupBy(*PLACE, "valid").agg(F.collect_set(F.struct(*FIELD, "value")).alias("values"))
 
 
 def answer_points(requests: DataFrame, cells: DataFrame, hours: int = FORECAST_HOURS) -> DataFrame:
@@ -45,22 +54,21 @@ def answer_points(requests: DataFrame, cells: DataFrame, hours: int = FORECAST_H
     points = asked.select("point", F.col("point.lat_value").alias("lat"), F.col("point.lon_value").alias("lon")).distinct()
     wanted = asked.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))))
     wanted = wanted.withColumn("valid", F.timestamp_seconds(F.unix_seconds(F.date_trunc("hour", "ts")) + F.col("hour") * 3600))
-    values = values_near(cells.where(_is(TEMPERATURE) | _is(WIND_EAST) | _is(WIND_NORTH) | _is(RAIN)), points)
-    usable = values.withColumnRenamed("cycle_time", "begun").drop("forecast_hour")
-    found = wanted.join(usable, ["point", "valid"], "left").withColumn("known", F.col("begun") <= F.col("ts"))
-    order = F.struct((-F.col("distance_km")).alias("near"), "begun", "model")
-
-    def best(what: Column, variable: tuple[str, str]) -> Column:
-        return F.max_by(what, F.when(_is(variable) & F.col("known"), order))
-
-    source = best(F.struct("model", "begun", "distance_km"), TEMPERATURE)
-    picked = found.groupBy("request_id", "location", "point", "hour", "valid").agg(
-        best(F.col("value"), TEMPERATURE).alias("kelvin"),
-        best(F.col("value"), WIND_EAST).alias("east"),
-        best(F.col("value"), WIND_NORTH).alias("north"),
-        best(F.col("value"), RAIN).alias("precipitation_mm"),
-        source.alias("source"),
-    )
+    chosen, values = values_near(cells.where(_is(TEMPERATURE) | _is(WIND_EAST) | _is(WIND_NORTH) | _is(RAIN)), points)
+    found = wanted.join(chosen, "point", "left").join(values, [*PLACE, "valid"], "left")
+
+    def best(variable: tuple[str, str]) -> Column:
+        """The nearest, then newest value known at the time of the request."""
+        fit = F.filter("values", lambda v: (v.variable == variable[0]) & (v.level == variable[1]) & (v.cycle_time <= F.col("ts")))
+        near = (-F.col("distance_km")).alias("near")
+        return F.array_max(F.transform(fit, lambda v: F.struct(near, v.cycle_time.alias("begun"), v.model.alias("model"), v.value.alias("value"))))
+
+    # Each grid's best first, so that the rows sorted for grouping don't carry the arrays.
+    wish = {"source": TEMPERATURE, "east": WIND_EAST, "north": WIND_NORTH, "rain": RAIN}
+    request = ["request_id", "location", "point", "hour", "valid"]
+    found = found.select(*request, *(best(variable).alias(name) for name, variable in wish.items()))
+    picked = found.groupBy(*request).agg(*(F.max(name).alias(name) for name in wish))
+    picked = picked.withColumns({"kelvin": F.col("source.value"), "east": F.col("east.value"), "north": F.col("north.value")})
     # The direction that the wind blows from, clockwise from north.
     direction = F.pmod(F.degrees(F.atan2(-F.col("east"), -F.col("north"))), F.lit(360.0))
     return picked.select(
@@ -73,10 +81,10 @@ def answer_points(requests: DataFrame, cells: DataFrame, hours: int = FORECAST_H
         kelvin_to_fahrenheit(F.col("kelvin")).alias("temperature_f"),
         mps_to_mph(F.sqrt(F.col("east") ** 2 + F.col("north") ** 2)).alias("wind_mph"),
         direction.alias("wind_from_deg"),
-        "precipitation_mm",
+        F.col("rain.value").alias("precipitation_mm"),
         F.col("source.model").alias("model"),
         F.col("source.begun").alias("cycle_time"),
-        F.col("source.distance_km").alias("distance_km"),
+        (-F.col("source.near")).alias("distance_km"),
     )
 
 
@@ -101,9 +109,10 @@ def forecast_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
     hour = F.timestamp_seconds(F.floor((F.unix_micros("ts") + 1_800_000_000) / 3_600_000_000) * 3600).alias("valid")
     observed = observed.select(F.col("station").alias("point"), hour, "temperature")
     points = station_positions(read_table(spark, tables_dir, "stations")).withColumnRenamed("station", "point")
-    forecasts = values_near(read_table(spark, tables_dir, "served_cells").where(_is(TEMPERATURE)), points)
+    chosen, values = values_near(read_table(spark, tables_dir, "served_cells").where(_is(TEMPERATURE)), points)
+    forecasts = observed.join(chosen, "point").join(values, [*PLACE, "valid"]).select("temperature", F.inline("values"))
     error = kelvin_to_fahrenheit(F.col("value")) - F.col("temperature")
-    scored = observed.join(forecasts, ["point", "valid"]).select("model", "forecast_hour", error.alias("error"))
+    scored = forecasts.select("model", "forecast_hour", error.alias("error"))
     return scored.groupBy("model", "forecast_hour").agg(
         F.count("*").alias("pairs"),
         F.avg("error").alias("bias"),

@@ -56,3 +56,15 @@ def test_wind_and_missing_values(spark):
     found = sorted(forecasts.answer_points(asked, spark.createDataFrame(cells, schema), hours=3).collect(), key=lambda r: r.hour)
     assert [(r.request_id, r.hour, r.temperature_f, r.wind_from_deg) for r in found] == [(1, 0, None, 270.0), (1, 1, None, 270.0), (1, 2, None, None)]
     assert found[0].wind_mph == pytest.approx(3 * 2.23694)
+
+
+def test_stored_values_are_not_copied_to_every_point(spark):
+    """Thirty points near one cell of 40 fields, two for each hour: one row per hour, not one per point and field."""
+    fields = spark.range(40).selectExpr(
+        "'m' AS model", "timestamp '2024-05-01 00:00:00' + make_interval(0, 0, 0, 0, id % 2) AS cycle_time", "CAST(id div 2 + 1 - id % 2 AS int) AS forecast_hour",
+        "'TMP' AS variable", "'2 m above ground' AS level", "0 AS row", "0 AS col", "40d AS lat", "250d AS lon", "CAST(id AS double) AS value",
+    )
+    points = spark.range(30).selectExpr("id AS point", "40d + id / 100 AS lat", "-110d AS lon")
+    chosen, values = forecasts.values_near(fields.unionByName(fields), points)
+    assert (chosen.count(), values.count()) == (30, 20)
+    assert {len(r["values"]) for r in values.collect()} == {2}
