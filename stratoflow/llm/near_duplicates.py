@@ -14,7 +14,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -33,6 +33,8 @@ WEIGHTS = mix(np.arange(1000, 1064, dtype=np.uint64)) | np.uint64(1)
 REMEMBERED = 500_000
 #: Members of a region that one task compares with all others of it.
 REGION_BLOCK = 2000
+#: Rows of two or three numbers that may be sent to every task, so that texts and sets stay where they are.
+SENT_ROWS = 500_000
 
 
 def shingle_sets(offsets: np.ndarray, data: np.ndarray, words: int) -> Iterator[np.ndarray]:
@@ -122,7 +124,11 @@ def _described(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
 
 
 def _placed(docs: DataFrame, text: str, words: int, percent: int) -> DataFrame:
-    """(region, name) of every set, once per task."""
+    """(name, region) of every set, once per task.
+
+    Of a region's number 40 bits are kept, and it comes last, as that makes the shuffled rows a good deal smaller. Regions
+    that fall together by chance only add a few comparisons.
+    """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()
@@ -138,9 +144,9 @@ def _placed(docs: DataFrame, text: str, words: int, percent: int) -> DataFrame:
                     sent.clear()
                 if found:
                     names = np.repeat(np.array(names, np.int64), [len(f) for f in found])
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(names)], ["region", "name"])
+                    yield pa.RecordBatch.from_arrays([pa.array(names), pa.array((np.concatenate(found) >> np.uint64(24)).view(np.int64))], ["name", "region"])
 
-    return docs.select(text).mapInArrow(place, "region long, name long")
+    return docs.select(text).mapInArrow(place, "name long, region long")
 
 
 def _parities(own: np.ndarray) -> np.ndarray:
@@ -153,28 +159,46 @@ def _parities(own: np.ndarray) -> np.ndarray:
 
 
 def _sets(docs: DataFrame, text: str, words: int) -> DataFrame:
-    """(name, shingles, parities) of the documents' sets."""
+    """(name, size, shingles, parities) of the documents' sets."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, offsets, data in byte_blocks(batch.column(0)):
                 own = list(shingle_sets(offsets, data, words))
-                columns = [pa.array([_name(o) for o in own], pa.int64())]
+                columns = [pa.array([_name(o) for o in own], pa.int64()), pa.array([len(o) for o in own], pa.int64())]
                 for arrays in (own, [_parities(o) for o in own]):
                     bounds = pa.array(np.concatenate([[0], np.cumsum([len(a) for a in arrays])]), pa.int32())
                     columns.append(pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(arrays).view(np.int64))))
-                yield pa.RecordBatch.from_arrays(columns, ["name", "shingles", "parities"])
+                yield pa.RecordBatch.from_arrays(columns, ["name", "size", "shingles", "parities"])
+
+    return docs.select(text).mapInArrow(build, "name long, size long, shingles array<long>, parities array<long>")
+
+
+def _sent(rows: DataFrame) -> DataFrame:
+    """The rows, worked out now, with the advice to send them to every task if they are few."""
+    rows = checkpointed(rows)
+    return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
 
-    return docs.select(text).mapInArrow(build, "name long, shingles array<long>, parities array<long>")
 
+def _may_link(percent: int) -> Column:
+    """Whether ``parities`` and ``other_parities`` differ in no more parts than similar sets have different members."""
+    differing = reduce(add, (F.bit_count(F.col("parities")[i].bitwiseXOR(F.col("other_parities")[i])) for i in range(8)))
+    return differing * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
+
+
+def _measured(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (name, pivot) that may link, with the sizes of their sets' intersection and union.
 
-def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (name, pivot) with the sizes of their sets' intersection and union."""
-    own = sets.toDF("name", "own")
-    other = sets.toDF("pivot", "other")
+    Parities and sizes rule most other pairs out, so only sets that are needed for the rest are moved.
+    """
+    marks = sets.select("name", "size", "parities")
+    marked = pairs.join(marks, "name").join(marks.toDF("pivot", "other_size", "other_parities"), "pivot")
+    close = _sent(marked.where(_may_link(percent)).select("name", "pivot"))
+    own = sets.select("name", F.col("shingles").alias("own")).join(close, "name")
+    other = sets.select(F.col("name").alias("pivot"), F.col("shingles").alias("other")).join(close, "pivot", "left_semi")
     common = F.size(F.array_intersect("own", "other")).alias("common")
-    both = pairs.join(own, "name").join(other, "pivot").select("name", "pivot", common, (F.size("own") + F.size("other")).alias("total"))
-    return both.select("name", "pivot", "common", (F.col("total") - F.col("common")).alias("united"))
+    both = own.join(other, "pivot").select("name", "pivot", common, (F.size("own") + F.size("other")).alias("total"))
+    return checkpointed(both.select("name", "pivot", "common", (F.col("total") - F.col("common")).alias("united")))
 
 
 def _joined(labels: DataFrame, measured: DataFrame, percent: int) -> DataFrame:
@@ -196,7 +220,7 @@ def _pairs(facing: DataFrame) -> DataFrame:
     return facing.select(F.least("name", "pivot").alias("name"), F.greatest("name", "pivot").alias("pivot")).distinct()
 
 
-def _turns(members: DataFrame, labels: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+def _turns(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The labels after turns of new pivots in the regions that hold more than one label.
 
     In each turn a region's members are measured against one of them, drawn anew, if their labels differ. A member with
@@ -209,7 +233,7 @@ def _turns(members: DataFrame, labels: DataFrame, shingles: DataFrame, percent:
         turn += 1
         drawn = unsettled.groupBy("region").agg(F.min(F.struct(F.xxhash64("name", F.lit(turn)), "name", "label")).alias("drawn"))
         facing = unsettled.join(drawn, "region").where("label != drawn.label").select("name", F.col("drawn.name").alias("pivot"))
-        labels = _joined(labels, checkpointed(_measured(_pairs(facing), shingles)), percent)
+        labels = _joined(labels, _measured(_pairs(facing), sets, percent), percent)
         unsettled = _open(unsettled.select("region", "name"), labels)
         after = unsettled.count()
         if after > 0.9 * before:
@@ -228,39 +252,38 @@ def _labels(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     pivot differ by no more than the radius, as the triangle inequality demands of a link, and if their
     parities differ in no more parts than similar sets have different members.
     """
-    shingles = sets.select("name", "shingles")
     labels = checkpointed(members.select("name", F.col("name").alias("label")).distinct())
     first = F.min("name").over(Window.partitionBy("region")).alias("pivot")
 
     shared = members.select("name", first).where("name != pivot").groupBy("name", "pivot").count()
     nearest = shared.groupBy("name").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot"))
-    labels = _joined(labels, checkpointed(_measured(_pairs(nearest), shingles)), percent)
+    labels = _joined(labels, _measured(_pairs(nearest), sets, percent), percent)
 
     left = _open(members, labels).select("region", "name", first)
-    measured = checkpointed(_measured(_pairs(left.where("name != pivot")), shingles))
+    measured = _measured(_pairs(left.where("name != pivot")), sets, percent)
     labels = _joined(labels, measured, percent)
 
-    labels = _turns(left.select("region", "name"), labels, shingles, percent)
+    labels = _turns(left.select("region", "name"), labels, sets, percent)
 
     distance = (1 - F.col("common") / F.col("united")).alias("distance")
     known = measured.select("name", "pivot", distance).unionByName(measured.select(F.col("pivot").alias("name"), F.col("name").alias("pivot"), distance))
-    left = _open(left.join(known, ["name", "pivot"]).select("region", "name", "distance"), labels)
+    # Of members too far from the pivot to link with it, the distance may be unknown.
+    left = _open(left.where("name != pivot").join(known, ["name", "pivot"], "left").select("region", "name", "distance"), labels)
     region = Window.partitionBy("region")
-    left = left.join(sets.select("name", F.size("shingles").alias("size"), "parities"), "name")
+    left = left.join(sets.select("name", "size", "parities"), "name")
     left = left.withColumn("block", F.floor((F.row_number().over(region.orderBy("name")) - 1) / REGION_BLOCK)).withColumn("last", F.count("*").over(region))
     blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("last") - 1) / REGION_BLOCK))).alias("block")
     left = checkpointed(left)
     other = left.select("region", blocks, *(F.col(c).alias(f"other_{c}") for c in ("name", "label", "distance", "size", "parities")))
-    differing = reduce(add, (F.bit_count(F.col("parities")[i].bitwiseXOR(F.col("other_parities")[i])) for i in range(8)))
     near = (
         (F.col("name") < F.col("other_name"))
         & (F.col("label") != F.col("other_label"))
-        & (F.abs(F.col("distance") - F.col("other_distance")) <= (100 - percent) / 100 + 1e-9)
-        & (differing * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent))
+        & F.coalesce(F.abs(F.col("distance") - F.col("other_distance")) <= (100 - percent) / 100 + 1e-9, F.lit(True))
+        & _may_link(percent)
     )
     same = (left.region == other.region) & (left.block == other.block)
     facing = left.join(other, same & near).select("name", F.col("other_name").alias("pivot"))
-    return _joined(labels, checkpointed(_measured(facing.distinct(), shingles)), percent)
+    return _joined(labels, _measured(facing.distinct(), sets, percent), percent)
 
 
 def near_duplicate_groups(
@@ -280,7 +303,7 @@ def near_duplicate_groups(
     members = written(shared.select("region", "name").distinct(), "regions")
 
     wanted = members.select("name").distinct()
-    owners = described.join(wanted, "name").groupBy("name").agg(F.min("key").alias("owner"))
+    owners = _sent(described.join(wanted, "name").groupBy("name").agg(F.min("key").alias("owner")))
     sets = written(_sets(docs.join(owners, docs[key] == owners.owner).select(docs[text]), text, words).dropDuplicates(["name"]), "shingles")
     labels = _labels(members, sets, percent)
 

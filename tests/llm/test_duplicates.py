@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from stratoflow.llm import near_duplicates
 from stratoflow.llm.line_windows import drop_repeated_windows
 from stratoflow.llm.near_duplicates import near_duplicate_groups, regions
 from stratoflow.llm.repeated_substrings import drop_repeated_substrings
@@ -109,3 +110,12 @@ def test_unlike_sets_of_one_size_share_no_region():
     rng = np.random.default_rng(5)
     named = [regions(np.unique(rng.integers(0, 2**64 - 1, 300, dtype=np.uint64)), 80) for _ in range(500)]
     assert len(np.unique(np.concatenate(named))) == sum(map(len, named))
+
+
+def test_only_pairs_that_may_link_are_measured(spark):
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(words), " ".join([*words[:59], "x"]), " ".join(f"v{i}" for i in range(60))]
+    sets = near_duplicates._sets(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1), "text", 3).cache()
+    first, near, far = (r.name for r in sets.collect())
+    pairs = spark.createDataFrame([(first, near), (first, far)], "name long, pivot long")
+    assert [tuple(r) for r in near_duplicates._measured(pairs, sets, 90).collect()] == [(first, near, 57, 59)]
