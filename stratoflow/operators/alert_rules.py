@@ -18,6 +18,9 @@ STEP_S = 30
 DAY_S = 86_400
 #: The longest range that a rule looks back over, in seconds.
 LONGEST_RANGE_S = 3600
+#: Samples that one task works through, give or take a series. Each becomes many wide rows to sort, and they shrink so much
+#: on the way between tasks that their bytes there don't tell how much memory they need.
+TASK_SAMPLES = 50_000
 
 
 @dataclass(frozen=True)
@@ -106,7 +109,7 @@ RULES = (
 )
 
 
-def _scanned(samples: DataFrame) -> DataFrame:
+def _scanned(samples: DataFrame, tasks: int) -> DataFrame:
     """Samples with their neighbours and running sums, series by series and day by day.
 
     A sample also belongs to the next day if a range may still reach back to it there, so no day needs another one and a
@@ -114,7 +117,7 @@ def _scanned(samples: DataFrame) -> DataFrame:
     """
     days = [F.floor((F.unix_seconds("ts") + later) / DAY_S) for later in (0, LONGEST_RANGE_S)]
     rows = valid_samples(samples).select("metric", "labels", "value", F.unix_micros("ts").alias("at"), F.explode(F.array_distinct(F.array(*days))).alias("day"))
-    rows = rows.repartition("metric", "labels", "day").dropDuplicates(["metric", "labels", "day", "at"])
+    rows = rows.repartition(tasks, "metric", "labels", "day").dropDuplicates(["metric", "labels", "day", "at"])
     series = Window.partitionBy("metric", "labels", "day").orderBy("at")
     rows = rows.withColumns({"before": F.lag("at").over(series), "after": F.lead("at").over(series), "last": F.lag("value").over(series), "base": F.first("value").over(series)})
     # A counter that fell has restarted from zero.
@@ -125,13 +128,13 @@ def _scanned(samples: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.sum(term).over(series) for name, term in sums.items()})
 
 
-def _functions(samples: DataFrame, start_s: int, end_s: int) -> DataFrame:
+def _functions(samples: DataFrame, start_s: int, end_s: int, tasks: int = 8) -> DataFrame:
     """(metric, labels, function, range_s, step, value): every range function that a use asks for, at each evaluation time."""
     asked = {}
     for use in USES:
         asked.setdefault(use.metric, set()).add((use.function, use.range_s))
     per_metric = F.create_map(*(c for m, found in asked.items() for c in (F.lit(m), F.array(*(F.struct(F.lit(f).alias("function"), F.lit(r).cast("long").alias("range_s")) for f, r in sorted(found))))))
-    rows = _scanned(samples.where(F.col("metric").isin(list(asked)))).select("*", F.inline(per_metric[F.col("metric")]))
+    rows = _scanned(samples.where(F.col("metric").isin(list(asked))), tasks).select("*", F.inline(per_metric[F.col("metric")]))
 
     step, reach = STEP_S * MICROS, F.col("at") + F.col("range_s") * MICROS
     lowest = F.greatest(F.col("day") * (DAY_S // STEP_S), F.lit(-(-start_s // STEP_S)))
@@ -168,8 +171,10 @@ def rule_conditions(samples: DataFrame, start_s: int, end_s: int) -> DataFrame:
     """(rule, severity, hold_s, series, step, holds): each rule's condition for every series that it can be tested on.
 
     Times run from ``start_s`` to ``end_s``, both included, in seconds since 1970, and ``step`` counts them from there. A
-    fraction without anything under its line has no value; one with nothing above it is zero.
+    fraction without anything under its line has no value; one with nothing above it is zero. The rows are laid out by rule
+    and series in as many tasks as there are lots of ``TASK_SAMPLES``, so that a task's memory doesn't grow with the table.
     """
+    tasks = samples.where(F.col("metric").isin([use.metric for use in USES])).count() // TASK_SAMPLES + 1
 
     def entry(use: Use) -> Column:
         own = (F.col("metric") == use.metric) & (F.col("function") == use.function) & (F.col("range_s") == use.range_s)
@@ -179,7 +184,8 @@ def rule_conditions(samples: DataFrame, start_s: int, end_s: int) -> DataFrame:
         kept = F.filter(found, lambda part: ~part.startswith(f"{use.dropped}=")) if use.dropped else found
         return F.when(own, F.struct(F.lit(use.signal).alias("signal"), F.array_join(kept, ",").alias("series"), F.lit(use.below).alias("below")))
 
-    rows = _functions(samples, start_s, end_s).select("step", "value", F.inline(F.array_compact(F.array(*map(entry, USES)))))
+    rows = _functions(samples, start_s, end_s, tasks).select("step", "value", F.inline(F.array_compact(F.array(*map(entry, USES)))))
+    rows = rows.repartition(tasks, "signal", "series", "step")
     above = F.when(~F.col("below"), F.col("value"))
     sides = rows.groupBy("signal", "series", "step").agg(F.sum(above).alias("above"), F.avg(above).alias("mean"), F.sum(F.when(F.col("below"), F.col("value"))).alias("under"))
     fraction = F.try_divide(F.coalesce("above", F.lit(0.0)), "under")
@@ -188,7 +194,8 @@ def rule_conditions(samples: DataFrame, start_s: int, end_s: int) -> DataFrame:
     rules = samples.sparkSession.createDataFrame(list(RULES), "rule string, severity string, signal string, comparison string, threshold double, hold_s long")
     tested = sides.select("signal", "series", "step", value.alias("value")).where("value is not null").join(F.broadcast(rules), "signal")
     holds = F.when(F.col("comparison") == ">", F.col("value") > F.col("threshold")).when(F.col("comparison") == "<", F.col("value") < F.col("threshold"))
-    return tested.select("rule", "severity", "hold_s", "series", "step", holds.otherwise(F.col("value") == F.col("threshold")).alias("holds"))
+    holds = holds.otherwise(F.col("value") == F.col("threshold")).alias("holds")
+    return tested.select("rule", "severity", "hold_s", "series", "step", holds).repartition(tasks, "rule", "series")
 
 
 def rule_states(conditions: DataFrame, running: DataFrame | None = None) -> DataFrame:
@@ -198,14 +205,16 @@ def rule_states(conditions: DataFrame, running: DataFrame | None = None) -> Data
     it doesn't hold, or can't be tested, ends the run. ``running`` gives runs that were under way just before: the same
     columns, with the last step at which each was seen; so periods can be worked out one after the other.
     """
-    conditions = conditions.withColumn("carried", F.lit(None).cast("long"))
-    if running is not None:
-        conditions = conditions.unionByName(running.select("rule", "severity", "hold_s", "series", "step", F.lit(True).alias("holds"), F.col("began").alias("carried")))
     series = Window.partitionBy("rule", "series", "holds").orderBy("step")
     # Within a run the step and the number of the row grow together.
     runs = conditions.withColumn("run", F.col("step") - F.row_number().over(series))
-    began = F.min(F.coalesce("carried", "step")).over(Window.partitionBy("rule", "series", "holds", "run"))
-    runs = runs.withColumn("began", F.when(F.col("holds"), began)).where("carried is null")
+    runs = runs.withColumn("began", F.min("step").over(Window.partitionBy("rule", "series", "holds", "run")))
+    if running is not None:
+        # Joined, not added to the rows, which stay in their tasks.
+        carried = running.select("rule", "series", (F.col("step") + 1).alias("next"), F.col("began").alias("carried"))
+        runs = runs.join(carried, ["rule", "series"], "left")
+        runs = runs.withColumn("began", F.when(F.col("began") == F.col("next"), F.col("carried")).otherwise(F.col("began")))
+    runs = runs.withColumn("began", F.when(F.col("holds"), F.col("began")))
     firing = (F.col("step") - F.col("began")) * STEP_S >= F.col("hold_s")
     state = F.when(~F.col("holds"), "inactive").when(firing, "firing").otherwise("pending")
     return runs.select("rule", "severity", "hold_s", "series", "step", state.alias("state"), "began")

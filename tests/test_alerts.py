@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from stratoflow.operators import alert_rules
 from stratoflow.operators import metrics as M
 from stratoflow.operators.alert_rules import RULES, STEP_S, USES, _functions, rule_conditions, rule_states
 from stratoflow.plans.alerts import shown
@@ -73,6 +74,14 @@ def test_rules_without_shipped_samples_are_evaluated(spark):
     assert all(found[rule, ""].endswith("f") for rule in ("RedisHighConnections", "HighNetworkErrors", "SlowDownloads"))
 
 
+def test_tasks_grow_in_number_not_in_size(spark, monkeypatch):
+    rows = [r for i in range(40) for r in series("weather_active_workers", f'{{instance="{i}"}}', [0] * 25)]
+    monkeypatch.setattr(alert_rules, "TASK_SAMPLES", 100, raising=False)
+    found = rule_states(rule_conditions(spark.createDataFrame(rows, SAMPLE), START, START + 360))
+    in_tasks = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(in_tasks) == 40 * 2 * 13 and max(in_tasks) < sum(in_tasks) / 3
+
+
 @pytest.mark.parametrize("tables", ["sf01", "odd"])
 def test_range_functions_equal_those_that_copy_samples_to_every_range(spark, tables, request):
     samples = spark.read.parquet(f"{request.getfixturevalue(tables)}/metric_samples.parquet")
