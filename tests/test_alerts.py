@@ -124,3 +124,14 @@ def test_the_stream_equals_the_batch_job_over_batches_a_restart_and_a_gap(spark,
     done = spark.read.parquet(f"{folder}/progress").count()
     alert_writer(folder)(spark.createDataFrame([r for r in rows if r[2] >= at(1500)], SAMPLE), done - 1)
     assert sorted(spark_rows(stored_states(spark, folder))) == sorted(spark_rows(batch))
+
+
+def test_the_stream_spreads_each_batch_over_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(alert_rules, "TASK_SAMPLES", 100, raising=False)
+    rows = [r for i in range(20) for r in series("weather_active_workers", f'{{instance="{i}"}}', [0] * 60)]
+    write = alert_writer(str(tmp_path))
+    for batch, (first, end) in enumerate(((0, 450), (450, 900))):
+        write(spark.createDataFrame([r for r in rows if at(first) <= r[2] < at(end)], SAMPLE), batch)
+        assert len(list((tmp_path / "states" / f"batch={batch}").glob("*.parquet"))) > 3
+    last = stored_states(spark, str(tmp_path)).where("rule = 'NoActiveWorkers'").groupBy("series").agg(F.max_by("state", "ts").alias("state"))
+    assert [r.state for r in last.collect()] == ["firing"] * 20
