@@ -18,12 +18,17 @@ EARTH_RADIUS_KM = 6371.0
 #: Cubes along one unit of length, level by level.
 LEVELS = (2, 8, 32, 128)
 AXES = ("x", "y", "z")
-#: Outermost boxes that may be sent to every task, at about 80 bytes each; a grid has at most 125.
-SENT_BOXES = 50_000
+#: Boxes or fields that may be sent to every task, at about 80 bytes each; a grid has at most 125 outermost boxes.
+SENT_ROWS = 50_000
 #: Room for rounding when squared distances are compared.
 SLACK = 1e-12
 
 
+def sent(rows: DataFrame) -> DataFrame:
+    """Rows worked out before, with the advice to send them to every task if they are few."""
+    return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
+
+
 def on_sphere(rows: DataFrame) -> DataFrame:
     """The rows with ``x``, ``y`` and ``z`` on the unit sphere, from ``lat`` and ``lon`` in degrees."""
     lat, lon = F.radians("lat"), F.radians("lon")
@@ -58,7 +63,7 @@ def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
     places = on_sphere(places.where(located).select("grid", "row", "col", "lat", "lon").distinct()).checkpoint()
     found = on_sphere(points.where(located).select("point", "lat", "lon").distinct()).select("point", *AXES)
     outer = _boxes(places, 0).checkpoint()
-    found = found.withColumn("parent", F.lit(0).cast("long")).join(F.broadcast(outer) if outer.count() <= SENT_BOXES else outer, "parent")
+    found = found.withColumn("parent", F.lit(0).cast("long")).join(sent(outer), "parent")
     for level in range(len(LEVELS)):
         if level:
             found = found.withColumnRenamed("cube", "parent").join(_boxes(places, level), ["grid", "parent"])
@@ -76,11 +81,14 @@ def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
 def field_grids(cells: DataFrame, field: list[str]) -> tuple[DataFrame, DataFrame]:
     """The grid that each field's cells lie on: (field, grid), and the places (grid, row, col, lat, lon).
 
-    Fields with the same rows, columns and coordinates share a grid, so its places are searched only once.
+    Fields with the same rows, columns and coordinates share a grid, so its places are searched only once. The fields are
+    worked out at once, as it takes a shuffle of all cells to compare them.
     """
     place = ["row", "col", "lat", "lon"]
-    cells = cells.select(*field, *place).distinct()
+    cells = cells.select(*field, *place)
     shape = F.struct(F.count("*").alias("places"), F.bit_xor(F.xxhash64(*place)).alias("hash"))
-    fields = cells.groupBy(*field).agg(shape.alias("grid"))
+    checkpoint_root(cells.sparkSession)
+    fields = cells.distinct().groupBy(*field).agg(shape.alias("grid")).checkpoint()
     one = fields.groupBy("grid").agg(F.min(F.struct(*field)).alias("field")).select("grid", "field.*")
-    return fields, cells.join(one, field).select("grid", *place)
+    # One field for each grid: few rows, unless hardly any fields share one.
+    return sent(fields), cells.join(sent(one.checkpoint()), field).select("grid", *place).distinct()

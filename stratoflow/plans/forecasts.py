@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stratoflow.functions.units import kelvin_to_fahrenheit, mps_to_mph
 from stratoflow.functions.values import is_infinite, nan_to_null, normalize_station
-from stratoflow.operators.nearest import field_grids, nearest_places
+from stratoflow.operators.nearest import field_grids, nearest_places, sent
 from stratoflow.operators.requests import validate_locations
 from stratoflow.plans.observations import STATION_SERIES_SQL, latest_reports
 from stratoflow.session import checkpoint_root
@@ -17,6 +17,8 @@ FORECAST_HOURS = 24
 TEMPERATURE, WIND_EAST, WIND_NORTH, RAIN = ("TMP", "2 m above ground"), ("UGRD", "10 m above ground"), ("VGRD", "10 m above ground"), ("APCP", "surface")
 FIELD = ["model", "cycle_time", "forecast_hour", "variable", "level"]
 PLACE = ["grid", "row", "col"]
+#: Stored cells that one task gathers by place and hour, on average. They need much more memory there than on the way.
+TASK_CELLS = 200_000
 
 
 def _is(variable: tuple[str, str]) -> Column:
@@ -36,7 +38,8 @@ def values_near(cells: DataFrame, points: DataFrame) -> tuple[DataFrame, DataFra
     chosen = nearest_places(points, places).checkpoint()
     valid = F.timestamp_seconds(F.unix_seconds("cycle_time") + F.col("forecast_hour") * 3600).alias("valid")
     held = cells.select(*FIELD, valid, "row", "col", nan_to_null("value").alias("value")).where("value is not null")
-    held = held.join(fields, FIELD).join(chosen.select(*PLACE).distinct(), PLACE, "left_semi")
+    held = held.join(fields, FIELD).join(sent(chosen.select(*PLACE).distinct().checkpoint()), PLACE, "left_semi")
+    held = held.repartition(cells.count() // TASK_CELLS + 1, *PLACE, "valid")
     return chosen, held.groupBy(*PLACE, "valid").agg(F.collect_set(F.struct(*FIELD, "value")).alias("values"))
 
 

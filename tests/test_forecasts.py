@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from stratoflow.plans import forecasts
 from tests.compare import assert_same, duck
@@ -68,3 +69,14 @@ def test_stored_values_are_not_copied_to_every_point(spark):
     chosen, values = forecasts.values_near(fields.unionByName(fields), points)
     assert (chosen.count(), values.count()) == (30, 20)
     assert {len(r["values"]) for r in values.collect()} == {2}
+
+
+def test_stored_values_are_gathered_by_more_tasks_when_there_are_more(spark, monkeypatch):
+    monkeypatch.setattr(forecasts, "TASK_CELLS", 100, raising=False)
+    cells = spark.range(1000).selectExpr(
+        "'m' AS model", "timestamp '2024-05-01 00:00:00' AS cycle_time", "CAST(id div 10 AS int) AS forecast_hour", "'TMP' AS variable",
+        "'2 m above ground' AS level", "CAST(id % 2 AS int) AS row", "CAST(id % 10 AS int) AS col", "40d AS lat", "250d + id % 10 AS lon", "CAST(id AS double) AS value",
+    )
+    _, values = forecasts.values_near(cells, spark.range(10).selectExpr("id AS point", "40d AS lat", "250d + id AS lon"))
+    in_tasks = [r["count"] for r in values.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(in_tasks) == 1000 and max(in_tasks) < 300
