@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 
 from stratoflow.llm.arrays import BYTE_CODES, Rolling, byte_blocks, mix
 from stratoflow.llm.components import components
-from stratoflow.llm.scratch import checkpointed, written
+from stratoflow.llm.scratch import checkpointed, counted, written
 from stratoflow.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -176,8 +176,8 @@ def _sets(docs: DataFrame, text: str, words: int) -> DataFrame:
 
 def _sent(rows: DataFrame) -> DataFrame:
     """The rows, worked out now, with the advice to send them to every task if they are few."""
-    rows = checkpointed(rows)
-    return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
+    rows, count = counted(rows)
+    return F.broadcast(rows) if count <= SENT_ROWS else rows
 
 
 def _may_link(percent: int) -> Column:
@@ -209,11 +209,11 @@ def _joined(labels: DataFrame, measured: DataFrame, percent: int) -> DataFrame:
     return checkpointed(labels.join(joined, labels.label == joined.node, "left").select("name", F.coalesce("component", "label").alias("label")))
 
 
-def _open(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members, with labels, of the regions that hold more than one label yet."""
+def _open(members: DataFrame, labels: DataFrame) -> tuple[DataFrame, int]:
+    """The members, with labels, of the regions that hold more than one label yet, and their number."""
     region = Window.partitionBy("region")
     labelled = members.join(labels, "name").withColumn("least", F.min("label").over(region)).withColumn("most", F.max("label").over(region))
-    return checkpointed(labelled.where("least < most").drop("least", "most"))
+    return counted(labelled.where("least < most").drop("least", "most"))
 
 
 def _pairs(facing: DataFrame) -> DataFrame:
@@ -227,15 +227,13 @@ def _turns(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int)
     many links finds one of them in a few turns, at the cost of one pair a turn, while comparing all with all would find
     every one. It ends when a turn settles less than a tenth of what was open.
     """
-    unsettled, turn = _open(members, labels), 0
-    before = unsettled.count()
+    (unsettled, before), turn = _open(members, labels), 0
     while before:
         turn += 1
         drawn = unsettled.groupBy("region").agg(F.min(F.struct(F.xxhash64("name", F.lit(turn)), "name", "label")).alias("drawn"))
         facing = unsettled.join(drawn, "region").where("label != drawn.label").select("name", F.col("drawn.name").alias("pivot"))
         labels = _joined(labels, _measured(_pairs(facing), sets, percent), percent)
-        unsettled = _open(unsettled.select("region", "name"), labels)
-        after = unsettled.count()
+        unsettled, after = _open(unsettled.select("region", "name"), labels)
         if after > 0.9 * before:
             break
         before = after
@@ -259,7 +257,7 @@ def _labels(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     nearest = shared.groupBy("name").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot"))
     labels = _joined(labels, _measured(_pairs(nearest), sets, percent), percent)
 
-    left = _open(members, labels).select("region", "name", first)
+    left = _open(members, labels)[0].select("region", "name", first)
     measured = _measured(_pairs(left.where("name != pivot")), sets, percent)
     labels = _joined(labels, measured, percent)
 
@@ -268,7 +266,7 @@ def _labels(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     distance = (1 - F.col("common") / F.col("united")).alias("distance")
     known = measured.select("name", "pivot", distance).unionByName(measured.select(F.col("pivot").alias("name"), F.col("name").alias("pivot"), distance))
     # Of members too far from the pivot to link with it, the distance may be unknown.
-    left = _open(left.where("name != pivot").join(known, ["name", "pivot"], "left").select("region", "name", "distance"), labels)
+    left, _ = _open(left.where("name != pivot").join(known, ["name", "pivot"], "left").select("region", "name", "distance"), labels)
     region = Window.partitionBy("region")
     left = left.join(sets.select("name", "size", "parities"), "name")
     left = left.withColumn("block", F.floor((F.row_number().over(region.orderBy("name")) - 1) / REGION_BLOCK)).withColumn("last", F.count("*").over(region))

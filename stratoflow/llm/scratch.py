@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from stratoflow.session import checkpoint_root, scratch_path
 
@@ -25,3 +26,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """The same for tables of a few small rows, which Spark removes when they are no longer used."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``checkpointed`` rows and their number, which is counted on the way."""
+    seen = Observation()
+    rows = checkpointed(df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    return rows, seen.get["rows"]

@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from stratoflow.llm import near_duplicates
+from stratoflow.llm import components, near_duplicates
 from stratoflow.llm.line_windows import drop_repeated_windows
 from stratoflow.llm.near_duplicates import near_duplicate_groups, regions
 from stratoflow.llm.repeated_substrings import drop_repeated_substrings
@@ -57,6 +57,26 @@ def test_groups_of_an_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+EDGES = [(i, i + 1) for i in range(100, 140)] + [(7, 3), (3, 7), (3, 9), (5, 5), (60, 9), (61, 62)]
+COMPONENTS = {i: 100 for i in range(101, 141)} | {7: 3, 9: 3, 60: 3, 62: 61}
+
+
+def test_few_edges_are_connected_in_few_stages(spark):
+    edges = spark.createDataFrame(EDGES, "a long, b long").repartition(9)
+    spark.sparkContext.setJobGroup("few edges", "")
+    found = {r.node: r.component for r in components.components(edges).collect()}
+    jobs = spark.sparkContext.statusTracker()
+    assert found == COMPONENTS
+    assert sum(len(jobs.getJobInfo(j).stageIds) for j in jobs.getJobIdsForGroup("few edges")) < 8
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_components_reach_over_lots_of_edges(spark, monkeypatch):
+    monkeypatch.setattr(components, "LOT_EDGES", 6)
+    found = components.components(spark.createDataFrame(EDGES, "a long, b long").repartition(9))
+    assert {r.node: r.component for r in found.collect()} == COMPONENTS
+
+
 def test_later_windows_go_with_what_they_cover(spark):
     texts = ["a\nb\nc\nd", "x\n a \nb\n\nc\nd\ny", None, "a\nb", "p\nq\nr\np\nq\nr"]
     rows = {r.doc_id: r for r in drop_repeated_windows(table(spark, texts)).collect()}
