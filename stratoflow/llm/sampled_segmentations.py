@@ -13,6 +13,7 @@ import math
 import re
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,16 @@ def _hashes(text: str) -> Rolling:
     return Rolling(mix(code_points(text).astype(np.uint64) + np.uint64(1)))
 
 
+def _added(known: np.ndarray, more: np.ndarray) -> np.ndarray:
+    """``known`` with ``more`` behind it, which is copied only when its memory has no room left."""
+    size, room = len(known) + len(more), known if known.base is None else known.base
+    if len(room) < size:
+        room = np.empty(2 * size, known.dtype)
+        room[: len(known)] = known
+    room[len(known) : size] = more
+    return room[:size]
+
+
 class Lattice:
     """The pieces that may start at each place of a word, with their share of all ways to go on from there.
 
@@ -64,6 +75,9 @@ class Lattice:
         hashes = _hashes("".join(texts))(ends[:-1], ends[1:])
         order = np.argsort(hashes)
         self.hashes, self.pieces, self.longest = hashes[order], self.pieces[order], max(map(len, texts))
+        #: Whether any piece's hash begins with these bits; most strings are no piece, and this tells it at once.
+        self.begun = np.zeros(1 << 20, bool)
+        self.begun[self.hashes >> np.uint64(44)] = True
         self.fallback = -math.log(pieces.get_piece_size())
         self._forget()
 
@@ -83,9 +97,11 @@ class Lattice:
         for length in range(1, self.longest + 1):
             places = places[places + length <= end[places]]
             own = hashes(places, places + length)
+            likely = np.flatnonzero(self.begun[own >> np.uint64(44)])
+            own = own[likely]
             near = np.minimum(np.searchsorted(self.hashes, own), len(self.hashes) - 1)
             hit = self.hashes[near] == own
-            at.append(places[hit])
+            at.append(places[likely[hit]])
             lengths.append(np.full(len(at[-1]), length))
             found.append(self.pieces[near[hit]])
         single = np.zeros(len(text), bool)
@@ -106,7 +122,7 @@ class Lattice:
         end = np.repeat(ends, sizes)
         at, length, weight, n_ids, ids = self._choices("".join(words), end)
         id_from = np.cumsum(n_ids) - n_ids
-        order = np.lexsort((length, at, end[at] - at))
+        order = np.argsort(((end[at] - at) * len(end) + at) * (self.longest + 1) + length)
         at, following, score = at[order], at[order] + length[order], weight[order]
         mass = np.zeros(len(end) + 1)
         cuts = np.flatnonzero(np.diff(end[at] - at, prepend=0, append=0)).tolist()
@@ -118,7 +134,8 @@ class Lattice:
             spread = np.repeat(top, np.diff(starts, append=z - a))
             mass[own[starts]] = top + np.log(np.add.reduceat(np.exp(score[a:z] - spread), starts))
         share = np.exp(score - mass[at])
-        likely = np.lexsort((-share, at))
+        # Complex numbers sort by both of their parts in one go: by place, and the likeliest choice first.
+        likely = np.argsort(at - 1j * share, kind="stable")
         at, following, share, order = at[likely], following[likely], share[likely], order[likely]
         counts = np.bincount(at, minlength=len(end))
         small = np.add.reduceat(np.where(share > 0.5, 0.0, share), np.cumsum(counts) - counts)
@@ -126,12 +143,12 @@ class Lattice:
 
         first = self.word_places[-1]
         self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words)), strict=True))
-        self.word_places = np.concatenate([self.word_places, first + ends])
-        self.place_choices = np.concatenate([self.place_choices, self.place_choices[-1] + np.cumsum(counts)])
-        self.choice_ids = np.concatenate([self.choice_ids, self.choice_ids[-1] + np.cumsum(n_ids[order])])
-        self.ids = np.concatenate([self.ids, ids[ragged(id_from[order], n_ids[order])].astype(np.int32)])
-        self.place, self.next = np.concatenate([self.place, first + at]), np.concatenate([self.next, first + following])
-        self.share, self.others = np.concatenate([self.share, share]), np.concatenate([self.others, others])
+        self.word_places = _added(self.word_places, first + ends)
+        self.place_choices = _added(self.place_choices, self.place_choices[-1] + np.cumsum(counts))
+        self.choice_ids = _added(self.choice_ids, self.choice_ids[-1] + np.cumsum(n_ids[order]))
+        self.ids = _added(self.ids, ids[ragged(id_from[order], n_ids[order])])
+        self.place, self.next = _added(self.place, first + at), _added(self.next, first + following)
+        self.share, self.others = _added(self.share, share), _added(self.others, others)
 
     def _walk(self, at: np.ndarray, end: np.ndarray, seeds: np.ndarray, shift: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray]:
         """(row, choice) of a random way through each row's places from ``at`` to ``end``, row by row."""
@@ -176,9 +193,10 @@ class Lattice:
         if len(self.share) > REMEMBERED:
             self._forget()
         split = [WORDS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        if new := list(dict.fromkeys(w for own in split for w in own if w not in self.numbers)):
+        every = list(chain.from_iterable(split))
+        if new := [w for w in dict.fromkeys(every) if w not in self.numbers]:
             self._learn(new)
-        words = np.array([self.numbers[w] for own in split for w in own], np.int64)
+        words = np.fromiter(map(self.numbers.__getitem__, every), np.int64, len(every))
         bounds = np.cumsum([0, *map(len, split)])
         keys = np.array([int.from_bytes(blake2b(s.encode(), digest_size=8).digest(), "little") for s in seeds], np.uint64)
         start, end = self.word_places[words], self.word_places[words + 1]
@@ -214,12 +232,11 @@ class Lattice:
                 centre = passed + np.log(self.others[choice])
             drawn = _uniform(keys[of[branch]], turn, 2 * (self.place[choice] + shift[rows[row]]) + 1)
             side = _below(centre, value[branch], drawn)
-            order = np.lexsort((-side, branch))
             for (t, v, _, _, logp, path), a, z in zip(open_, cuts, cuts[1:], strict=False):
                 offset = len(path[0]) - a
                 path = tuple(np.concatenate(p) for p in zip(path, (choice[a:z], rows[row[a:z]], passed[a:z]), strict=True))
                 found[t].append((float(so_far[z - 1]) if z > a else logp, v, path[0]))
-                best = order[a : min(z, a + k)]
+                best = a + (np.argpartition(side[a:z], -k)[-k:] if z - a > k else np.arange(z - a))
                 for i, own, c in zip(best.tolist(), side[best].tolist(), choice[best].tolist(), strict=True):
                     if own > -math.inf:
                         heapq.heappush(heaps[t], (-own, turn, i + offset, path, (c,)))

@@ -85,6 +85,15 @@ def test_draws_follow_the_probabilities():
     assert abs(first - shares[likely]) < 0.02
 
 
+def test_known_words_stay_in_place_when_others_are_learned():
+    lattice = Lattice(tokenizer_file("piece_bpe_32k.model"))
+    lattice.samples(["some words to begin with"], 1, ["a"])
+    memory, known = lattice.share.base, lattice.share.copy()
+    lattice.samples(["one"], 1, ["b"])
+    assert lattice.share.base is memory is not None
+    assert len(lattice.share) > len(known) and (lattice.share[: len(known)] == known).all()
+
+
 def test_segmentations_do_not_depend_on_the_texts_beside_them():
     model = tokenizer_file("piece_bpe_32k.model")
     texts = [t or "" for t in TEXTS] + ["中文" * 2000]
