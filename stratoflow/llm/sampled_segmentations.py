@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import heapq
 import math
-import re
 from collections.abc import Iterator
 from hashlib import blake2b
 from itertools import chain
@@ -28,9 +27,11 @@ from stratoflow.tables import read_table
 
 SAMPLES = 3
 SPACE = "▁"
-WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
+#: Branches are looked at first where a way has lost less than this of its log-probability. No noise is above the second
+#: number, so the branches after that are looked at only where one of them could still be among the best.
+LIKELY, HIGHEST = 42.0, 37.0
 #: Choices of known words that a task keeps between blocks of texts.
-REMEMBERED = 2_000_000
+REMEMBERED = 4_000_000
 
 
 def _uniform(seeds: np.ndarray, turn: int, at: np.ndarray | int = 0) -> np.ndarray:
@@ -44,8 +45,13 @@ def _below(centre: np.ndarray, limit: np.ndarray, uniform: np.ndarray) -> np.nda
     return centre - np.log(np.exp(np.minimum(centre - limit, 700)) - np.log(uniform))
 
 
-def _hashes(text: str) -> Rolling:
-    return Rolling(mix(code_points(text).astype(np.uint64) + np.uint64(1)))
+def _hashes(codes: np.ndarray) -> Rolling:
+    return Rolling(mix(codes.astype(np.uint64) + np.uint64(1)))
+
+
+def _pairs(codes: np.ndarray) -> np.ndarray:
+    """A 20-bit number for each two neighbouring characters."""
+    return (codes[:-1] * np.uint32(0x9E3779B1) + codes[1:]) * np.uint32(0x85EBCA6B) >> np.uint32(12)
 
 
 def _added(known: np.ndarray, more: np.ndarray) -> np.ndarray:
@@ -58,11 +64,18 @@ def _added(known: np.ndarray, more: np.ndarray) -> np.ndarray:
     return room[:size]
 
 
+def _word_starts(codes: np.ndarray) -> np.ndarray:
+    """Whether a space follows something else, for each two neighbouring characters."""
+    space = codes == ord(SPACE)
+    return space[1:] & ~space[:-1]
+
+
 class Lattice:
     """The pieces that may start at each place of a word, with their share of all ways to go on from there.
 
-    Words are numbered as they come. Their places, the choices at each place and the ids of each choice lie in
-    one array each, so that all words of a block of texts are walked through together.
+    A word here is a stretch of text that no piece reaches into or out of. Words are numbered as they come. Their
+    places, the choices at each place and the ids of each choice lie in one array each, so that all words of a
+    block of texts are walked through together.
     """
 
     def __init__(self, model: str):
@@ -71,18 +84,29 @@ class Lattice:
         self.bytes = {int(pieces.id_to_piece(i)[3:5], 16): i for i in usable if pieces.is_byte(i)}
         self.pieces = np.array([i for i in usable if not pieces.is_byte(i)])
         texts = [pieces.id_to_piece(i) for i in self.pieces.tolist()]
-        ends = np.cumsum([0, *map(len, texts)])
-        hashes = _hashes("".join(texts))(ends[:-1], ends[1:])
+        codes, ends = code_points("".join(texts)), np.cumsum([0, *map(len, texts)])
+        hashes = _hashes(codes)(ends[:-1], ends[1:])
         order = np.argsort(hashes)
         self.hashes, self.pieces, self.longest = hashes[order], self.pieces[order], max(map(len, texts))
         #: Whether any piece's hash begins with these bits; most strings are no piece, and this tells it at once.
         self.begun = np.zeros(1 << 20, bool)
         self.begun[self.hashes >> np.uint64(44)] = True
+        #: Where a search for a hash begins, and a last hash at which each search ends.
+        self.first = np.searchsorted(self.hashes, np.arange(1 << 20, dtype=np.uint64) << np.uint64(44)).astype(np.int32)
+        self.hashes = np.append(self.hashes, np.iinfo(np.uint64).max)
+        #: Neighbours inside a piece. Others that share their number are only left together for nothing.
+        inside = np.ones(len(codes) - 1, bool)
+        inside[ends[1:-1] - 1] = False
+        self.joined = np.zeros(1 << 20, bool)
+        self.joined[_pairs(codes)[inside & ~_word_starts(codes)]] = True
+        #: Merges are ranked, not weighed; frequencies fall about as one over the rank.
+        self.weights = -np.log(self.pieces + 1.0)
         self.fallback = -math.log(pieces.get_piece_size())
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers: dict[str, int] = {}
+        #: Hashes of the known words in rising order, behind them a last one, and their numbers.
+        self.known, self.numbers = np.full(1, np.iinfo(np.uint64).max, np.uint64), np.full(1, -1)
         #: First place of each word, first choice of each place, first id of each choice; each with a last end.
         self.word_places, self.place_choices, self.choice_ids = (np.zeros(1, np.int64) for _ in range(3))
         #: Of each choice: its place, the place it leads to, its share and that of all others.
@@ -90,64 +114,95 @@ class Lattice:
         self.share, self.others = np.zeros(0), np.zeros(0)
         self.ids = np.zeros(0, np.int32)
 
-    def _choices(self, text: str, end: np.ndarray) -> tuple[np.ndarray, ...]:
-        """(place, length, weight, number of ids, ids) of every choice; ``end`` is where each place's word ends."""
-        hashes, places = _hashes(text), np.arange(len(text))
-        at, lengths, found = [], [], []
-        for length in range(1, self.longest + 1):
-            places = places[places + length <= end[places]]
-            own = hashes(places, places + length)
+    def _words(self, codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(first character, number) of each word of the texts that end at ``ends``; new words are learned."""
+        if not len(codes):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        cut = ~self.joined[_pairs(codes)] | _word_starts(codes)
+        cut[ends[(ends > 0) & (ends < len(codes))] - 1] = True
+        first = np.concatenate([[0], np.flatnonzero(cut) + 1])
+        end = np.append(first[1:], len(codes))
+        hashes = _hashes(codes)
+        distinct, which = np.unique(own := hashes(first, end), return_inverse=True)
+        near = np.searchsorted(self.known, distinct)
+        numbers = self.numbers[near]
+        new = np.flatnonzero(self.known[near] != distinct)
+        if len(new):
+            example = np.empty(len(distinct), np.int64)
+            example[which] = np.arange(len(own))
+            at = example[new]
+            order = np.argsort(first[at] - end[at], kind="stable")
+            numbers[new[order]] = len(self.word_places) - 1 + np.arange(len(new))
+            self._learn(codes, hashes, first[at[order]], (end - first)[at[order]])
+            self.known = np.insert(self.known, near[new], distinct[new])
+            self.numbers = np.insert(self.numbers, near[new], numbers[new])
+        return first, numbers[which]
+
+    def _learn(self, codes: np.ndarray, hashes: Rolling, first: np.ndarray, sizes: np.ndarray) -> None:
+        """Add words to the arrays, all together: from the last place of each to the first.
+
+        The longest words come first. So places that are as far from their word's end lie side by side, in the
+        order of the words, and a place's number follows from that distance and the word.
+        """
+        far = np.searchsorted(-sizes, -np.arange(sizes[0] + 1), "right")
+        from_ = np.cumsum(far) - far
+        word, left = ragged(np.zeros(len(far), np.int64), far), np.repeat(np.arange(len(far)), far)
+        at = (first + sizes)[word] - left
+        counts = np.zeros(len(at), np.int64)
+        places, lengths, ranks, found = [], [], [], []
+        for length in range(1, min(self.longest, len(far) - 1) + 1):
+            own = hashes(at[from_[length] :], at[from_[length] :] + length)
             likely = np.flatnonzero(self.begun[own >> np.uint64(44)])
             own = own[likely]
-            near = np.minimum(np.searchsorted(self.hashes, own), len(self.hashes) - 1)
+            near = self.first[own >> np.uint64(44)]
+            while (low := self.hashes[near] < own).any():
+                near = near + low
             hit = self.hashes[near] == own
-            at.append(places[likely[hit]])
-            lengths.append(np.full(len(at[-1]), length))
-            found.append(self.pieces[near[hit]])
-        single = np.zeros(len(text), bool)
-        single[at[0]] = True
-        spelled = np.flatnonzero(~single)
-        spelling = [[self.bytes[b] for b in text[i].encode()] for i in spelled.tolist()]
-        sizes = np.array([len(x) for x in spelling], np.int64)
-        pieces = np.concatenate(found)
-        #: Merges are ranked, not weighed; frequencies fall about as one over the rank.
-        weights = np.concatenate([-np.log(pieces + 1.0), sizes * self.fallback])
-        ids = np.concatenate([pieces, np.array([i for x in spelling for i in x], np.int64)])
-        return np.concatenate([*at, spelled]), np.concatenate([*lengths, np.ones(len(spelled), np.int64)]), weights, np.concatenate([np.ones(len(pieces), np.int64), sizes]), ids
+            places.append(likely[hit] + from_[length])
+            lengths.append(np.full(len(places[-1]), length))
+            found.append(near[hit])
+            ranks.append(counts[places[-1]])
+            counts[places[-1]] += 1
+            if length == 1:
+                spelled = np.flatnonzero(counts[far[0] :] == 0) + far[0]
+                counts[spelled] = 1
+        spelling = [[self.bytes[b] for b in chr(c).encode()] for c in codes[at[spelled]].tolist()]
+        n_bytes = np.array([len(x) for x in spelling], np.int64)
+        found = np.concatenate(found)
+        ids = np.concatenate([self.pieces[found], np.array(list(chain.from_iterable(spelling)), np.int64)])
+        n_ids = np.concatenate([np.ones(len(found), np.int64), n_bytes])
+        weight = np.concatenate([self.weights[found], n_bytes * self.fallback])
+        place, length = np.concatenate([*places, spelled]), np.concatenate([*lengths, np.ones(len(spelled), np.int64)])
+        begin = np.cumsum(counts) - counts
+        order = np.empty(len(place), np.int64)
+        order[begin[place] + np.concatenate([*ranks, np.zeros(len(spelled), np.int64)])] = np.arange(len(place))
+
+        place, length, score = place[order], length[order], weight[order]
+        following = from_[left[place] - length] + word[place]
+        mass = np.zeros(len(at))
+        for p, q in zip(from_[1:].tolist(), [*from_[2:].tolist(), len(at)], strict=True):
+            a, z = begin[p], begin[q] if q < len(at) else len(place)
+            score[a:z] += mass[following[a:z]]
+            starts = begin[p:q] - a
+            top = np.maximum.reduceat(score[a:z], starts)
+            mass[p:q] = top + np.log(np.add.reduceat(np.exp(score[a:z] - np.repeat(top, counts[p:q])), starts))
+        share = np.exp(score - mass[place])
 
-    def _learn(self, words: list[str]) -> None:
-        """Add words to the arrays, all together: from the last place of each to the first."""
-        sizes = np.array([len(w) for w in words])
         ends = np.cumsum(sizes)
-        end = np.repeat(ends, sizes)
-        at, length, weight, n_ids, ids = self._choices("".join(words), end)
-        id_from = np.cumsum(n_ids) - n_ids
-        order = np.argsort(((end[at] - at) * len(end) + at) * (self.longest + 1) + length)
-        at, following, score = at[order], at[order] + length[order], weight[order]
-        mass = np.zeros(len(end) + 1)
-        cuts = np.flatnonzero(np.diff(end[at] - at, prepend=0, append=0)).tolist()
-        for a, z in zip(cuts, cuts[1:], strict=False):
-            own, to = at[a:z], following[a:z]
-            score[a:z] += np.where(to < end[own], mass[to], 0.0)
-            starts = np.flatnonzero(np.diff(own, prepend=-1))
-            top = np.maximum.reduceat(score[a:z], starts)
-            spread = np.repeat(top, np.diff(starts, append=z - a))
-            mass[own[starts]] = top + np.log(np.add.reduceat(np.exp(score[a:z] - spread), starts))
-        share = np.exp(score - mass[at])
+        own = ends[word[place]] - left[place]
         # Complex numbers sort by both of their parts in one go: by place, and the likeliest choice first.
-        likely = np.argsort(at - 1j * share, kind="stable")
-        at, following, share, order = at[likely], following[likely], share[likely], order[likely]
-        counts = np.bincount(at, minlength=len(end))
+        likely = np.argsort(own - 1j * share, kind="stable")
+        own, length, share, order = own[likely], length[likely], share[likely], order[likely]
+        counts = np.bincount(own, minlength=ends[-1])
         small = np.add.reduceat(np.where(share > 0.5, 0.0, share), np.cumsum(counts) - counts)
-        others = np.where(share > 0.5, small[at], 1 - share)
+        others = np.where(share > 0.5, small[own], 1 - share)
 
-        first = self.word_places[-1]
-        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words)), strict=True))
-        self.word_places = _added(self.word_places, first + ends)
+        before = self.word_places[-1]
+        self.word_places = _added(self.word_places, before + ends)
         self.place_choices = _added(self.place_choices, self.place_choices[-1] + np.cumsum(counts))
         self.choice_ids = _added(self.choice_ids, self.choice_ids[-1] + np.cumsum(n_ids[order]))
-        self.ids = _added(self.ids, ids[ragged(id_from[order], n_ids[order])])
-        self.place, self.next = _added(self.place, first + at), _added(self.next, first + following)
+        self.ids = _added(self.ids, ids[ragged((np.cumsum(n_ids) - n_ids)[order], n_ids[order])])
+        self.place, self.next = _added(self.place, before + own), _added(self.next, before + own + length)
         self.share, self.others = _added(self.share, share), _added(self.others, others)
 
     def _walk(self, at: np.ndarray, end: np.ndarray, seeds: np.ndarray, shift: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray]:
@@ -192,24 +247,22 @@ class Lattice:
         """
         if len(self.share) > REMEMBERED:
             self._forget()
-        split = [WORDS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        every = list(chain.from_iterable(split))
-        if new := [w for w in dict.fromkeys(every) if w not in self.numbers]:
-            self._learn(new)
-        words = np.fromiter(map(self.numbers.__getitem__, every), np.int64, len(every))
-        bounds = np.cumsum([0, *map(len, split)])
+        texts = [SPACE + t.replace(" ", SPACE) if t else "" for t in texts]
+        ends = np.cumsum([0, *map(len, texts)])
+        first, words = self._words(code_points("".join(texts)), ends)
+        bounds = np.searchsorted(first, ends)
         keys = np.array([int.from_bytes(blake2b(s.encode(), digest_size=8).digest(), "little") for s in seeds], np.uint64)
         start, end = self.word_places[words], self.word_places[words + 1]
-        before = np.cumsum(end - start) - (end - start)
         text_of = np.repeat(np.arange(len(texts)), np.diff(bounds))
-        shift = before - before[bounds[:-1][text_of]] - start
+        shift = first - ends[text_of] - start
 
         found = [[] for _ in texts]
         #: Per text: (-perturbed value, serial number, path, index in it, choices taken there).
         heaps: list[list[tuple]] = [[] for _ in texts]
         nothing = np.zeros(0, np.int64)
         values = -np.log(-np.log(_uniform(keys, 0)))
-        #: Branches to follow: text, value, word, place, log-probability so far, and the path up to there.
+        #: Branches to follow: text, value, word, place, log-probability so far, and the path up to there: its choices, and
+        #: each one's word and the log-probability before it, as far as branches may be opened.
         open_ = [(t, v, w, -1, 0.0, (nothing, nothing, np.zeros(0))) for t, (v, w) in enumerate(zip(values.tolist(), bounds.tolist(), strict=False))]
         turn = 0
         while open_:
@@ -228,16 +281,25 @@ class Lattice:
             for a, z, own in zip(cuts, cuts[1:], base.tolist(), strict=False):
                 so_far[a:z] = np.cumsum(logs[a:z]) + own
             passed = so_far - logs
-            with np.errstate(divide="ignore"):
-                centre = passed + np.log(self.others[choice])
-            drawn = _uniform(keys[of[branch]], turn, 2 * (self.place[choice] + shift[rows[row]]) + 1)
-            side = _below(centre, value[branch], drawn)
-            for (t, v, _, _, logp, path), a, z in zip(open_, cuts, cuts[1:], strict=False):
+
+            def rivals(i: np.ndarray) -> np.ndarray:
+                """The largest value among the other choices at each of these steps."""
+                with np.errstate(divide="ignore"):
+                    centre = passed[i] + np.log(self.others[choice[i]])
+                drawn = _uniform(keys[of[branch[i]]], turn, 2 * (self.place[choice[i]] + shift[rows[row[i]]]) + 1)
+                return _below(centre, value[branch[i]], drawn)
+
+            early = np.bincount(branch[passed > (base - LIKELY)[branch]], minlength=len(of))
+            heads = np.split(rivals(ragged(np.array(cuts[:-1]), early)), np.cumsum(early)[:-1])
+            for (t, v, _, _, logp, path), a, z, side in zip(open_, cuts, cuts[1:], heads, strict=False):
+                if len(side) < z - a and (len(side) < k or np.partition(side, -k)[-k] <= passed[a + len(side)] + HIGHEST):
+                    side = rivals(np.arange(a, z))
+                best = np.argpartition(side, -k)[-k:] if z - a > k else np.arange(z - a)
+                last = a + best.max(initial=-1) + 1
                 offset = len(path[0]) - a
-                path = tuple(np.concatenate(p) for p in zip(path, (choice[a:z], rows[row[a:z]], passed[a:z]), strict=True))
+                path = tuple(np.concatenate(p) for p in zip(path, (choice[a:z], rows[row[a:last]], passed[a:last]), strict=True))
                 found[t].append((float(so_far[z - 1]) if z > a else logp, v, path[0]))
-                best = a + (np.argpartition(side[a:z], -k)[-k:] if z - a > k else np.arange(z - a))
-                for i, own, c in zip(best.tolist(), side[best].tolist(), choice[best].tolist(), strict=True):
+                for i, own, c in zip((a + best).tolist(), side[best].tolist(), choice[a + best].tolist(), strict=True):
                     if own > -math.inf:
                         heapq.heappush(heaps[t], (-own, turn, i + offset, path, (c,)))
 

@@ -8,6 +8,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from stratoflow.llm import sampled_segmentations
 from stratoflow.llm.packing import pack_documents
 from stratoflow.llm.pretokens import tokenizer_file
 from stratoflow.llm.sampled_segmentations import Lattice, decode_ids, sample_segmentations
@@ -94,6 +95,29 @@ def test_known_words_stay_in_place_when_others_are_learned():
     assert len(lattice.share) > len(known) and (lattice.share[: len(known)] == known).all()
 
 
+def test_known_words_are_not_learned_again_beside_other_marks():
+    lattice = Lattice(tokenizer_file("piece_bpe_32k.model"))
+    lattice.samples(["One cat, one dog.\nOne dog"], 1, ["a"])
+    known = len(lattice.share)
+    lattice.samples(["One dog, one cat.\nOne dog.\nOne"], 1, ["b"])
+    assert len(lattice.share) == known
+
+
+@pytest.mark.parametrize("k", [1, 3, 40])
+def test_late_branches_are_left_out_only_where_they_cannot_win(monkeypatch, k):
+    lattice = Lattice(tokenizer_file("piece_bpe_32k.model"))
+    texts = [t or "" for t in TEXTS] + ["\n" * 500 + "several words behind certain steps " * 20]
+    seeds = [str(i) for i in range(len(texts))]
+
+    def drawn(likely):
+        monkeypatch.setattr(sampled_segmentations, "LIKELY", likely)
+        found, limits = lattice.samples(texts, k, seeds)
+        return [[(logp, value, choices.tolist()) for logp, value, choices in some] for some in found], limits
+
+    everything = drawn(math.inf)
+    assert all(drawn(likely) == everything for likely in (0.0, 5.0, sampled_segmentations.LIKELY))
+
+
 def test_segmentations_do_not_depend_on_the_texts_beside_them():
     model = tokenizer_file("piece_bpe_32k.model")
     texts = [t or "" for t in TEXTS] + ["中文" * 2000]
